@@ -146,7 +146,8 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
         F.min(F.when(is_e | is_p, F.struct(F.col("_o").alias("o"), t.alias("t")))).alias("c_first_ep"),
         F.max(F.when(F.col("_det_rs"), F.struct(F.col("_o").alias("o"), t.alias("t")))).alias("c_rs_det"),
         F.max(F.when(is_p, F.struct(F.col("_o").alias("o"), t.alias("t"), F.col("_a_rs").alias("rs"),
-                                    F.col("_det_rs").alias("det"), F.col("_a_next_pmx").alias("next"))))
+                                    F.col("_det_rs").alias("det"), F.col("_a_next_pmx").alias("next"),
+                                    F.col("location").alias("location"))))
         .alias("c_last_p"),
     ))
     wb = Window.partitionBy(PLATE).orderBy("_chunk")
@@ -186,7 +187,7 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
     lp_next = F.coalesce(lp.getField("next").getField("t"), F.col("k_next_acting_t"))
     summary = summary.withColumn("c_last_p_full", F.when(lp.isNotNull(), F.struct(
         lp.getField("o").alias("o"), lp.getField("t").alias("t"), lp_start.alias("start"),
-        lp_blocks.alias("blocks"), lp_next.alias("next_t"))))
+        lp_blocks.alias("blocks"), lp_next.alias("next_t"), lp.getField("location").alias("location"))))
     carry = summary.select(
         PLATE, "_chunk", "k_last_x", "k_last_ep", "k_prev_pmx", "k_rs", "k_next_acting_t",
         F.max("c_last_p_full").over(bb).alias("k_last_p"))
@@ -224,15 +225,17 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
     p_blocks = F.when(act == VEHICLE_PARKED, F.lit(1)).otherwise(ceil_blocks(seconds, bs))
     rows = rows.withColumn("_p_blocks", F.when(is_p, p_blocks))
 
-    # Moves report the visit's latest parking row, which may sit in an earlier chunk.
+    # Moves report the visit's latest parking row, which may sit in an earlier chunk;
+    # updates use it to see where the vehicle stood before.
     last_parking = F.coalesce(
         F.max(F.when(is_p, F.struct(F.col("_o").alias("o"), t.alias("t"),
                                     F.col("parked_start_time").alias("start"),
-                                    F.col("_p_blocks").alias("blocks"), F.col("_next_t").alias("next_t"))))
+                                    F.col("_p_blocks").alias("blocks"), F.col("_next_t").alias("next_t"),
+                                    F.col("location").alias("location"))))
         .over(before),
         F.col("k_last_p"))
     rows = rows.withColumn("_last_parking", F.when(
-        is_m & _later(last_parking.getField("o"), F.col("_visit")), last_parking))
+        (is_m | is_p) & _later(last_parking.getField("o"), F.col("_visit")), last_parking))
 
     minutes = F.coalesce(seconds / F.lit(60.0), F.lit(0.0))
     blocks = (F.when(act == VEHICLE_ENTERED, F.lit(0))

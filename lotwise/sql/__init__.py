@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return, used to test them."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Report name to SQL text, one ``<name>.sql`` file per report."""
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return out

@@ -163,7 +163,8 @@ def vehicle_directory(valid: DataFrame, as_of) -> DataFrame:
 
 def board_fee(start: Column, until: Column, tariff: Tariff) -> tuple[Column, Column, Column]:
     """The board's bill from a session start: minutes, blocks (at least one) and cost."""
-    seconds = F.unix_seconds(until) - F.unix_seconds(start)
+    # Result times can carry microseconds (a send-time fallback), so bill exactly.
+    seconds = (F.unix_micros(until) - F.unix_micros(start)) / F.lit(1e6)
     minutes = seconds / F.lit(60.0)
     blocks = F.when(minutes > 0, ceil_blocks(seconds, tariff.block_seconds)).otherwise(F.lit(1)).cast("int")
     return minutes, blocks, blocks.cast("long") * F.lit(tariff.block_price)

@@ -40,18 +40,24 @@ def decode_events(envelope: DataFrame, *, dedupe: bool = True, keep: list[str] |
     return out.select(*DECODED_COLUMNS, *extra)
 
 
-def validate(decoded: DataFrame) -> DataFrame:
-    """Keep rows with plate, location and status present and a usable event time."""
+def validate(decoded: DataFrame, *, watermark_column: str | None = None) -> DataFrame:
+    """Keep rows with plate, location and status present and a usable event time.
+
+    In a stream whose watermark is on ``watermark_column``, the test is
+    phrased as one expression over that column too, so the optimizer keeps it
+    above the watermark: rejected messages still move the watermark forward.
+    """
     t = event_time(F.col("timestamp_unix"), F.col("timestamp"))
-    return (decoded
-            .filter(F.col("license_plate").isNotNull() & F.col("location").isNotNull()
-                    & F.col("status_code").isNotNull())
-            .withColumn("event_time", t)
-            .filter(F.col("event_time").isNotNull())
+    ok = (F.col("license_plate").isNotNull() & F.col("location").isNotNull() & F.col("status_code").isNotNull()
+          & t.isNotNull())
+    if watermark_column:
+        ok = F.when(F.col(watermark_column).isNotNull(), ok).otherwise(F.lit(False))
+    return (decoded.withColumn("event_time", t).filter(ok)
             .withColumn("timestamp_unix", F.unix_seconds(F.col("event_time"))))
 
 
-def valid_events(envelope: DataFrame, *, dedupe: bool = True, with_arrival: bool = False) -> DataFrame:
+def valid_events(envelope: DataFrame, *, dedupe: bool = True, with_arrival: bool = False,
+                 streaming: bool = False) -> DataFrame:
     """Decoded events that can drive the state machine.
 
     With ``with_arrival`` the message's own send time is kept as
@@ -65,7 +71,8 @@ def valid_events(envelope: DataFrame, *, dedupe: bool = True, with_arrival: bool
         messages = messages.withColumnRenamed("timestamp", "arrival_time")
         extra = ["topic", "arrival_time"]
     decoded = _decoded(messages, utf8_text(F.col("value")), ["partition", "offset"] + extra)
-    return validate(decoded).select(*VALID_COLUMNS, *extra)
+    guard = "arrival_time" if (streaming and with_arrival) else None
+    return validate(decoded, watermark_column=guard).select(*VALID_COLUMNS, *extra)
 
 
 def rejected_events(envelope: DataFrame) -> DataFrame:

@@ -49,3 +49,38 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Python operators with state (the streaming processors) are pickled by
+    reference, so workers must import ``lotwise`` themselves.  The package is
+    zipped once per Spark application and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="lotwise-pkg-")
+    archive = os.path.join(out_dir, "lotwise.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    # The driver-side runner of stateful Python operators reads the worker
+    # environment rather than the shipped files; the package folder is local there.
+    parent = os.path.dirname(pkg_dir)
+    current = sc.environment.get("PYTHONPATH", "")
+    if parent not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (parent, current) if p)
+    _SHIPPED.add(sc.applicationId)

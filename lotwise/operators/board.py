@@ -108,7 +108,7 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400) -> DataFrame:
     )
 
 
-def _slot_state(scanned: DataFrame) -> DataFrame:
+def slot_state(scanned: DataFrame) -> DataFrame:
     """The slot as left by each row (null plate for an exit)."""
     is_entry = F.col("action") == VEHICLE_ENTERED
     occupied = F.col("action") != VEHICLE_EXITING
@@ -124,7 +124,7 @@ def _slot_state(scanned: DataFrame) -> DataFrame:
 
 def slot_sessions(valid: DataFrame, as_of, *, chunk_seconds: int = 86400) -> DataFrame:
     """The live board: occupant, status, session start and reported fees per occupied location."""
-    scanned = _slot_state(location_scan(acting_rows(valid, as_of), chunk_seconds=chunk_seconds))
+    scanned = slot_state(location_scan(acting_rows(valid, as_of), chunk_seconds=chunk_seconds))
     last = scanned.groupBy("location").agg(F.max_by(F.struct(
         "action", "license_plate", "slot_status", "session_start", "slot_minutes", "slot_blocks", "slot_cost",
         "result_time"), F.col("_v")).alias("s"))
@@ -140,7 +140,7 @@ def slot_map(valid: DataFrame, as_of) -> DataFrame:
 
     Needs no scan: one ``max_by`` per location, aggregated before the shuffle.
     """
-    rows = _slot_state(acting_rows(valid, as_of))
+    rows = slot_state(acting_rows(valid, as_of))
     last = rows.groupBy("location").agg(F.max_by(F.struct(
         "action", "license_plate", "slot_status", "slot_minutes", "slot_blocks", "slot_cost"), F.col("_v")).alias("s"))
     return last.filter(F.col("s.action") != VEHICLE_EXITING).select(
@@ -151,7 +151,7 @@ def slot_map(valid: DataFrame, as_of) -> DataFrame:
 
 def vehicle_directory(valid: DataFrame, as_of) -> DataFrame:
     """Latest whereabouts per plate; a plate's own exit removes it."""
-    rows = _slot_state(acting_rows(valid, as_of))
+    rows = slot_state(acting_rows(valid, as_of))
     last = rows.groupBy("license_plate").agg(F.max_by(F.struct(
         "action", "location", "slot_status", "slot_minutes", "slot_blocks", "slot_cost", "result_time"),
         F.col("_v")).alias("s"))

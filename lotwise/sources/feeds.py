@@ -19,7 +19,7 @@ FEED_LINE_SCHEMA = StructType([
 
 
 def read_feed_files(spark: SparkSession, folder: str, *, stream: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, glob: str = "*.jsonl") -> DataFrame:
     """Read ``*.jsonl`` files below ``folder`` as (source_file, line_no, line).
 
     Each file is read whole (``wholetext``) so line numbers are exact and do
@@ -30,7 +30,7 @@ def read_feed_files(spark: SparkSession, folder: str, *, stream: bool = False,
     """
     reader = spark.readStream if stream else spark.read
     reader = (reader.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl"))
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder).select(F.col("value").alias("content"),

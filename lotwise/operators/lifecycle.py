@@ -115,7 +115,6 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
     w = Window.partitionBy(PLATE, "_chunk").orderBy("event_time", "offset", "partition")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
     whole = Window.partitionBy(PLATE, "_chunk")
 
     # Copies of one message sort next to each other; keep the first.
@@ -131,7 +130,12 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
         .getField("st").alias("_a_prev_pmx"),
         F.min(F.when(is_pmx, F.struct(F.col("_o").alias("o"), st.alias("st"), t.alias("t"))))
         .over(whole).alias("_first_pmx"),
-        F.min(F.when(is_pmx, F.struct(F.col("_o").alias("o"), t.alias("t")))).over(after).alias("_a_next_pmx"),
+        # The next PARKED/MOVING/EXITING row: a forward offset that skips other
+        # rows, linear per partition (an unbounded-following frame is not).
+        F.expr(f"lead(CASE WHEN status_code IN ('{PARKED}', '{MOVING}', '{EXITING}') "
+               "THEN named_struct('o', _o, 't', event_time) END, 1) IGNORE NULLS "
+               "OVER (PARTITION BY license_plate, _chunk ORDER BY event_time, `offset`, `partition`)")
+        .alias("_a_next_pmx"),
     )
     det_rs = is_p & F.col("_a_prev_pmx").isNotNull() & (F.col("_a_prev_pmx") != PARKED)
     rows = rows.withColumn("_det_rs", det_rs).withColumn(

@@ -27,6 +27,9 @@ from lotwise.functions.columns import ceil_blocks, local_clock
 from lotwise.functions.labels import grouped_digits, one_decimal
 
 ACTING_ACTIONS = (VEHICLE_ENTERED, *PARKING_ACTIONS, VEHICLE_EXITING)
+# The columns of valid result rows the boards read.
+BOARD_COLUMNS = ["partition", "offset", "result_time", "license_plate", "location", "action",
+                 "parked_duration_minutes", "parked_blocks", "total_cost", "event_type", "applies"]
 SLOT_COLUMNS = ["location", "license_plate", "status", "parked_start_time", "parked_duration_minutes",
                 "parked_blocks", "total_cost", "last_update"]
 SLOT_MAP_COLUMNS = ["location", "license_plate", "status", "parked_duration_minutes", "parked_blocks",

@@ -49,13 +49,15 @@ from lotwise.config import (
 from lotwise.functions.columns import ceil_blocks
 
 PLATE = "license_plate"
+# The columns of valid events the scan reads.
+SCAN_COLUMNS = [PLATE, "partition", "offset", "event_time", "location", "status_code"]
 
 LIFECYCLE_COLUMNS = ["partition", "offset", "timestamp", "timestamp_unix", "license_plate", "location",
                      "status", "action", "parked_duration_minutes", "parked_blocks", "total_cost",
                      "event_type"]
 
 
-def hot_plates(envelope: DataFrame, *, fraction: float = 0.001, min_rows: int = 5000) -> DataFrame:
+def hot_plates(envelope: DataFrame, *, fraction: float = 1e-5, min_rows: int = 5000) -> DataFrame:
     """Plates holding at least ``fraction`` of all messages (and ``min_rows``).
 
     Counted on the message key (the plate as the producer sent it), which
@@ -69,12 +71,12 @@ def hot_plates(envelope: DataFrame, *, fraction: float = 0.001, min_rows: int =
 
 
 def _with_chunks(events: DataFrame, hot: DataFrame | None, chunk_seconds: int) -> DataFrame:
+    """Add ``_chunk``: an event-time bucket for hot plates, 0 for every other plate."""
     if hot is None:
-        return events.withColumn("_hot", F.lit(False)).withColumn("_chunk", F.lit(0).cast("long"))
+        return events.withColumn("_chunk", F.lit(0).cast("long"))
     flagged = events.join(F.broadcast(hot.select(PLATE).withColumn("_hot", F.lit(True))), PLATE, "left")
     chunk = F.when(F.col("_hot"), F.floor(F.unix_seconds("event_time") / F.lit(chunk_seconds)))
-    return (flagged.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-            .withColumn("_chunk", F.coalesce(chunk, F.lit(0)).cast("long")))
+    return flagged.withColumn("_chunk", F.coalesce(chunk, F.lit(0)).cast("long")).drop("_hot")
 
 
 def _later(a: Column, b: Column) -> Column:
@@ -108,8 +110,9 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
     is_pmx = is_p | is_m | is_x
     t = F.col("event_time")
 
-    if "timestamp" in events.columns:
-        events = events.withColumnRenamed("timestamp", "_timestamp_text")
+    # Exactly the columns both branches of the scan use, so the per-chunk
+    # summary reuses the event shuffle instead of decoding the input again.
+    events = events.select(*SCAN_COLUMNS)
     rows = _with_chunks(events, hot, chunk_seconds).withColumn(
         "_o", F.struct(F.col("event_time").alias("t"), "offset", "partition"))
     w = Window.partitionBy(PLATE, "_chunk").orderBy("event_time", "offset", "partition")
@@ -141,8 +144,10 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
     rows = rows.withColumn("_det_rs", det_rs).withColumn(
         "_a_rs", F.max(F.when(F.col("_det_rs"), F.struct(F.col("_o").alias("o"), t.alias("t")))).over(upto))
 
-    # Level 2: per-chunk summary of hot plates, scanned per plate.
-    summary = (rows.filter(F.col("_hot")).groupBy(PLATE, "_chunk").agg(
+    # Level 2: per-chunk summary, scanned per plate.  A plate that is not hot
+    # has one chunk and gets an empty carry.  The summary is built from the
+    # same shuffled rows as the scan itself, so that shuffle is reused.
+    summary = (rows.groupBy(PLATE, "_chunk").agg(
         F.max(F.when(is_x, F.col("_o"))).alias("c_last_x"),
         F.max(F.when(is_e | is_p, F.col("_o"))).alias("c_last_ep"),
         F.max(F.when(is_pmx, F.struct(F.col("_o").alias("o"), st.alias("st")))).alias("c_last_pmx"),
@@ -256,6 +261,7 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
         "*",
         (F.col("parked_blocks").cast("long") * F.lit(tariff.block_price)).alias("total_cost"),
         F.col("event_time").alias("timestamp"),
+        F.unix_seconds(F.col("event_time")).alias("timestamp_unix"),
         st.alias("status"),
         F.lit(VEHICLE_EVENT).alias("event_type"),
     )

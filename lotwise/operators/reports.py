@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.config import ENTERING, PARKED, VEHICLE_EXITING
+from lotwise.config import ENTERING, LOCAL_OFFSET_SECONDS, PARKED, VEHICLE_EXITING
 from lotwise.functions.columns import local_date
 from lotwise.functions.labels import duration_label, grouped_digits, one_decimal
 
@@ -244,3 +244,40 @@ def full_lot_alerts(scanned: DataFrame, layout: DataFrame) -> DataFrame:
     paired = flips.withColumn("end_time", F.lead("result_time").over(Window.orderBy("result_time")))
     return paired.filter("full").select(F.col("result_time").alias("start_time"), "end_time",
                                         slots.cast("long").alias("slots"))
+
+
+def hourly_revenue_profile(exits: DataFrame) -> DataFrame:
+    """Exit charges by local hour of day (0-23): exits, revenue and mean billed minutes."""
+    hour = (F.pmod(F.unix_seconds("timestamp") + F.lit(LOCAL_OFFSET_SECONDS), F.lit(86400)) / 3600).cast("int")
+    return exits.groupBy(hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("exits"), F.sum("total_cost").alias("revenue"),
+        F.avg("parked_duration_minutes").alias("avg_minutes"))
+
+
+def billed_blocks_histogram(exits: DataFrame) -> DataFrame:
+    """Completed visits per billed block count, with the revenue of each count."""
+    return exits.groupBy(F.col("parked_blocks").alias("blocks")).agg(
+        F.count(F.lit(1)).alias("exits"), F.sum("total_cost").alias("revenue"))
+
+
+# Printed plates: two digits, one or two series letters, a dash and five digits (43K-01234).
+CANONICAL_PLATE = r"^[0-9]{2}[A-Z]{1,2}-[0-9]{5}$"
+
+
+def plate_format_issues(valid: DataFrame) -> DataFrame:
+    """Valid events whose plate is not in printed form, by the first issue that applies.
+
+    Issues: ``empty``, ``trailing_space``, ``en_dash``, ``lower_case``,
+    ``no_dash``, ``other``.  Such plates are kept apart by the state machine,
+    so one vehicle can appear as several.
+    """
+    p = F.col("license_plate")
+    issue = (F.when(p == "", "empty")
+             .when(p.rlike(r"\s$"), "trailing_space")
+             .when(p.contains("–"), "en_dash")
+             .when(p.rlike("[a-z]"), "lower_case")
+             .when(p.rlike(r"^[0-9]{2}[A-Z]{1,2}[0-9]{5}$"), "no_dash")
+             .otherwise("other"))
+    return (valid.filter(~p.rlike(CANONICAL_PLATE)).groupBy(issue.alias("issue"))
+            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct(p).alias("plates"),
+                 F.min(p).alias("example")))

@@ -19,6 +19,7 @@ from lotwise.config import (
     PARKING_UPDATED, VEHICLE_ENTERED, VEHICLE_EXITING, VEHICLE_MOVING, VEHICLE_PARKED,
 )
 from lotwise.operators import board, events as ev, lifecycle as lc, quality, reports, results, ticks, visits
+from lotwise.session import checkpoint_root
 from lotwise.sources.topics import read_table
 
 # The feed's reporting period: 28 days of March 2025, UTC.
@@ -47,11 +48,19 @@ def layout(spark: SparkSession, d: str) -> DataFrame:
 
 def lifecycle_input(spark: SparkSession, d: str, until: str | None = None,
                     *, keep_ignored: bool = False) -> DataFrame:
-    """Lifecycle rows of the landed event topic; copies are removed inside the scan."""
+    """Lifecycle rows of the landed event topic; copies are removed inside the scan.
+
+    The decoded events (six narrow columns) are checkpointed to the shared
+    checkpoint folder first.  The scan reads them twice (rows and per-chunk
+    summary), so the JSON is decoded once, and a lost executor recomputes
+    from the checkpoint rather than from the raw topic.
+    """
     env = event_envelope(spark, d)
-    valid = ev.valid_events(env, dedupe=False)
+    valid = ev.valid_events(env, dedupe=False).select(*lc.SCAN_COLUMNS)
     if until is not None:
         valid = valid.filter(F.col("event_time") <= _ts(until))
+    checkpoint_root(spark)
+    valid = valid.checkpoint(eager=True)
     return lc.lifecycle_rows(valid, hot=lc.hot_plates(env), keep_ignored=keep_ignored)
 
 
@@ -63,8 +72,18 @@ def valid_result_rows(spark: SparkSession, d: str) -> DataFrame:
     return results.valid_results(results.conformed_rows(result_envelope(spark, d)))
 
 
+def board_input(spark: SparkSession, d: str) -> DataFrame:
+    """Valid result rows for the location scans, checkpointed after decoding.
+
+    The scan reads its input twice (rows and per-chunk summary); the
+    checkpoint keeps the JSON decoding to one pass and cuts the lineage.
+    """
+    checkpoint_root(spark)
+    return valid_result_rows(spark, d).select(*board.BOARD_COLUMNS).checkpoint(eager=True)
+
+
 def _sessions(spark, d, as_of):
-    return board.slot_sessions(valid_result_rows(spark, d), as_of)
+    return board.slot_sessions(board_input(spark, d), as_of)
 
 
 def _fees(spark, d, as_of):
@@ -73,7 +92,6 @@ def _fees(spark, d, as_of):
 
 def _scratch(spark: SparkSession, name: str) -> str:
     """A fresh folder for a report that writes and reads back, below the session's checkpoint root."""
-    from lotwise.session import checkpoint_root
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{name}-{uuid.uuid4().hex}")
     if "://" not in path:
@@ -219,6 +237,18 @@ def top_plates_by_charges(spark, d):
     return reports.top_plates_by_charges(exits(spark, d), 10)
 
 
+def hourly_revenue_profile(spark, d):
+    return reports.hourly_revenue_profile(exits(spark, d))
+
+
+def billed_blocks_histogram(spark, d):
+    return reports.billed_blocks_histogram(exits(spark, d))
+
+
+def plate_format_issues(spark, d):
+    return reports.plate_format_issues(valid_events(spark, d))
+
+
 def daily_distinct_plates_approx(spark, d):
     return reports.daily_distinct_plates_approx(valid_events(spark, d))
 
@@ -278,11 +308,11 @@ def live_fees(spark, d, as_of: str = PERIOD_END):
 
 
 def exit_receipts(spark, d, as_of: str = PERIOD_END):
-    return board.exit_receipts(valid_result_rows(spark, d), as_of)
+    return board.exit_receipts(board_input(spark, d), as_of)
 
 
 def bill_reconciliation(spark, d, as_of: str = PERIOD_END):
-    return board.bill_reconciliation(valid_result_rows(spark, d), as_of)
+    return board.bill_reconciliation(board_input(spark, d), as_of)
 
 
 def messages_processed(spark, d, as_of: str = PERIOD_END):
@@ -290,11 +320,11 @@ def messages_processed(spark, d, as_of: str = PERIOD_END):
 
 
 def activity_log(spark, d, as_of: str = PERIOD_END):
-    return board.activity_log(valid_result_rows(spark, d), as_of)
+    return board.activity_log(board_input(spark, d), as_of)
 
 
 def slot_turnover(spark, d, as_of: str = PERIOD_END):
-    return board.slot_turnover(valid_result_rows(spark, d), as_of)
+    return board.slot_turnover(board_input(spark, d), as_of)
 
 
 def duration_labels(spark, d, as_of: str = PERIOD_END):
@@ -330,7 +360,7 @@ def live_revenue(spark, d, as_of: str = PERIOD_END):
 
 
 def lot_statistics(spark, d, as_of: str = PERIOD_END):
-    valid = valid_result_rows(spark, d)
+    valid = board_input(spark, d)
     sessions = board.slot_sessions(valid, as_of)
     return reports.lot_statistics(layout(spark, d), sessions, board.live_fees(sessions, as_of),
                                   board.messages_processed(valid, as_of))
@@ -349,11 +379,11 @@ def slot_labels(spark, d, as_of: str = PERIOD_END):
 
 
 def hourly_occupancy(spark, d, since: str = PERIOD_START, until: str = PERIOD_END):
-    scanned = board.location_scan(board.acting_rows(valid_result_rows(spark, d), until))
+    scanned = board.location_scan(board.acting_rows(board_input(spark, d), until))
     return reports.hourly_occupancy(scanned, layout(spark, d), reports.hour_grid(spark, since, until), since, until)
 
 
 def full_lot_alerts(spark, d, as_of: str = PERIOD_END):
-    scanned = board.location_scan(board.acting_rows(valid_result_rows(spark, d), as_of))
+    scanned = board.location_scan(board.acting_rows(board_input(spark, d), as_of))
     return reports.full_lot_alerts(scanned, layout(spark, d))
 

@@ -591,7 +591,34 @@ SELECT h.hour, count(held.location) AS occupied,
 FROM hours h LEFT JOIN held ON h.hour = held.hour GROUP BY 1
 """
 
+HOURLY_REVENUE_PROFILE = f"""WITH {_LIFECYCLE}
+SELECT CAST(hour("timestamp" + INTERVAL 7 HOUR) AS INTEGER) AS hour_of_day, count(*) AS exits,
+       CAST(sum(CAST(parked_blocks AS BIGINT) * 10000) AS BIGINT) AS revenue,
+       avg(parked_duration_minutes) AS avg_minutes
+FROM lifecycle WHERE action = 'vehicle_exiting' GROUP BY 1
+"""
+
+BILLED_BLOCKS_HISTOGRAM = f"""WITH {_LIFECYCLE}
+SELECT parked_blocks AS blocks, count(*) AS exits, CAST(sum(CAST(parked_blocks AS BIGINT) * 10000) AS BIGINT) AS revenue
+FROM lifecycle WHERE action = 'vehicle_exiting' GROUP BY 1
+"""
+
+PLATE_FORMAT_ISSUES = f"""WITH {_DECODED}
+SELECT CASE WHEN license_plate = '' THEN 'empty'
+            WHEN regexp_matches(license_plate, '\\s$') THEN 'trailing_space'
+            WHEN contains(license_plate, '–') THEN 'en_dash'
+            WHEN regexp_matches(license_plate, '[a-z]') THEN 'lower_case'
+            WHEN regexp_full_match(license_plate, '[0-9]{{2}}[A-Z]{{1,2}}[0-9]{{5}}') THEN 'no_dash'
+            ELSE 'other' END AS issue,
+       count(*) AS events, count(DISTINCT license_plate) AS plates, min(license_plate) AS example
+FROM valid WHERE NOT regexp_full_match(license_plate, '[0-9]{{2}}[A-Z]{{1,2}}-[0-9]{{5}}')
+GROUP BY 1
+"""
+
 ORACLE_SQL = {
+    "hourly_revenue_profile": HOURLY_REVENUE_PROFILE,
+    "billed_blocks_histogram": BILLED_BLOCKS_HISTOGRAM,
+    "plate_format_issues": PLATE_FORMAT_ISSUES,
     "decode_events": DECODE_EVENTS,
     "valid_events": VALID_EVENTS,
     "feed_line_events": FEED_LINE_EVENTS,

@@ -43,7 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the setting is absent (a local session), a fresh folder is created
     and recorded in the session so every later call agrees.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
     if not path:
         path = tempfile.mkdtemp(prefix="lotwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)

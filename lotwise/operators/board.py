@@ -52,13 +52,16 @@ def _opens(action: Column, pred_action: Column) -> Column:
     return (action == VEHICLE_ENTERED) | (action.isin(*PARKING_ACTIONS) & empty_before)
 
 
-def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400) -> DataFrame:
+def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400, seed: DataFrame | None = None) -> DataFrame:
     """Per acting row: the previous acting row at the slot, the session start and the next row's time.
 
     Adds ``pred`` (``struct(v, action, plate)`` of the previous acting row, or
     null), ``opens`` (the row found the slot empty or is an entry),
     ``session_start`` (start of the slot's session as of this row) and
     ``next_t`` (time of the slot's next acting row, or null).
+
+    ``seed`` (from :func:`scan_seed`) carries each slot's state from rows
+    that are not rescanned, so a scan can start at a later chunk.
     """
     loc = "location"
     rows = rows.withColumn("_chunk", F.floor(F.unix_seconds("result_time") / F.lit(chunk_seconds)).cast("long"))
@@ -82,6 +85,8 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400) -> DataFrame:
         F.max(F.when(F.col("_det_open"), F.struct(F.col("_v").alias("v"), F.col("result_time").alias("t"))))
         .alias("c_det_open"),
     )
+    if seed is not None:
+        summary = summary.unionByName(seed, allowMissingColumns=True)
     wb = Window.partitionBy(loc).orderBy("_chunk")
     bb = wb.rowsBetween(Window.unboundedPreceding, -1)
     ba = wb.rowsBetween(1, Window.unboundedFollowing)
@@ -111,6 +116,24 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400) -> DataFrame:
     )
 
 
+def chunk_ends(scanned: DataFrame) -> DataFrame:
+    """Each slot's state at the end of every chunk: its last acting row and session start."""
+    end = F.struct(F.col("_v").alias("v"), F.col("action").alias("action"), F.col("license_plate").alias("plate"),
+                   F.col("session_start").alias("session_start"))
+    return scanned.groupBy("location", "_chunk").agg(F.max(end).alias("end"))
+
+
+def scan_seed(ends: DataFrame, first_chunk: int) -> DataFrame:
+    """Summary rows that stand for every chunk before ``first_chunk`` (from :func:`chunk_ends`)."""
+    last = ends.filter(F.col("_chunk") < first_chunk).groupBy("location").agg(F.max("end").alias("end"))
+    return last.select(
+        "location", F.lit(first_chunk - 1).cast("long").alias("_chunk"),
+        F.struct(F.col("end.v").alias("v"), F.col("end.action").alias("action"),
+                 F.col("end.plate").alias("plate")).alias("c_last"),
+        F.when(F.col("end.session_start").isNotNull(),
+               F.struct(F.col("end.v").alias("v"), F.col("end.session_start").alias("t"))).alias("c_det_open"))
+
+
 def slot_state(scanned: DataFrame) -> DataFrame:
     """The slot as left by each row (null plate for an exit)."""
     is_entry = F.col("action") == VEHICLE_ENTERED
@@ -131,6 +154,11 @@ def slot_sessions(valid: DataFrame, as_of, *, chunk_seconds: int = 86400) -> Dat
     last = scanned.groupBy("location").agg(F.max_by(F.struct(
         "action", "license_plate", "slot_status", "session_start", "slot_minutes", "slot_blocks", "slot_cost",
         "result_time"), F.col("_v")).alias("s"))
+    return sessions_from_last(last)
+
+
+def sessions_from_last(last: DataFrame) -> DataFrame:
+    """Board rows from each slot's last acting row (``location``, struct ``s``); exits leave no row."""
     return last.filter(F.col("s.action") != VEHICLE_EXITING).select(
         "location", F.col("s.license_plate").alias("license_plate"), F.col("s.slot_status").alias("status"),
         F.col("s.session_start").alias("parked_start_time"),
@@ -189,7 +217,11 @@ def live_fees(sessions: DataFrame, as_of, tariff: Tariff = DEFAULT_TARIFF) -> Da
 def exit_receipts_rows(valid: DataFrame, as_of, tariff: Tariff = DEFAULT_TARIFF,
                        *, chunk_seconds: int = 86400) -> DataFrame:
     """Receipts with the exit row's own plate and cost kept for reconciliation."""
-    scanned = location_scan(acting_rows(valid, as_of), chunk_seconds=chunk_seconds)
+    return receipts_from_scan(location_scan(acting_rows(valid, as_of), chunk_seconds=chunk_seconds), tariff)
+
+
+def receipts_from_scan(scanned: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Receipts for the exits of scanned rows that found their slot occupied."""
     pred = F.col("pred")
     exits = scanned.filter((F.col("action") == VEHICLE_EXITING) & pred.isNotNull()
                            & (pred.getField("action") != VEHICLE_EXITING))

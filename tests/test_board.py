@@ -105,3 +105,25 @@ def test_chunked_location_scan_matches_single_chunk(spark):
     one = sorted(board.location_scan(board.acting_rows(valid, AS_OF)).select(*cols).collect())
     many = sorted(board.location_scan(board.acting_rows(valid, AS_OF), chunk_seconds=600).select(*cols).collect())
     assert one == many
+
+
+def test_seeded_scan_continues_an_earlier_scan(spark):
+    rows = [("a", "vehicle_parked", 0, "A1", 1.0, 1, 10000), ("b", "vehicle_entered", 500, "A2"),
+            ("a", "periodic_update", 900, "A1", 15.0, 2, 20000), ("c", "vehicle_entered", 1300, "A1"),
+            ("c", "vehicle_parked", 1900, "A1", 0.0, 1, 10000), ("a", "vehicle_exiting", 2500, "A1"),
+            ("b", "vehicle_exiting", 2600, "A2"), ("d", "parking_updated", 3100, "A2", 5.0, 1, 10000)]
+    valid = _valid(spark, rows)
+    cols = ["offset", "pred", "opens", "session_start", "next_t"]
+    full = board.location_scan(board.acting_rows(valid, AS_OF), chunk_seconds=600)
+    base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) // 600
+    want_all = full.select("_chunk", *cols).collect()
+    for k in (1, 2, 3, 4):
+        first = base + k
+        early = valid.filter(f"result_time < timestamp'2024-01-01' + make_interval(0,0,0,0,0,0,{k * 600})")
+        late = valid.subtract(early)
+        ends = board.chunk_ends(board.location_scan(board.acting_rows(early, AS_OF), chunk_seconds=600))
+        seeded = board.location_scan(board.acting_rows(late, AS_OF), chunk_seconds=600,
+                                     seed=board.scan_seed(ends, first))
+        want = sorted(tuple(r)[1:] for r in want_all if r._chunk >= first)
+        got = sorted(tuple(r) for r in seeded.select(*cols).collect())
+        assert got == want, k

@@ -50,17 +50,14 @@ def lifecycle_input(spark: SparkSession, d: str, until: str | None = None,
                     *, keep_ignored: bool = False) -> DataFrame:
     """Lifecycle rows of the landed event topic; copies are removed inside the scan.
 
-    The decoded events (six narrow columns) are checkpointed to the shared
-    checkpoint folder first.  The scan reads them twice (rows and per-chunk
-    summary), so the JSON is decoded once, and a lost executor recomputes
-    from the checkpoint rather than from the raw topic.
+    The scan reads the decoded events twice (rows and per-chunk summary)
+    through the same shuffle, which adaptive execution reuses, so the JSON
+    is decoded once.
     """
     env = event_envelope(spark, d)
     valid = ev.valid_events(env, dedupe=False).select(*lc.SCAN_COLUMNS)
     if until is not None:
         valid = valid.filter(F.col("event_time") <= _ts(until))
-    checkpoint_root(spark)
-    valid = valid.checkpoint(eager=True)
     return lc.lifecycle_rows(valid, hot=lc.hot_plates(env), keep_ignored=keep_ignored)
 
 
@@ -73,13 +70,8 @@ def valid_result_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def board_input(spark: SparkSession, d: str) -> DataFrame:
-    """Valid result rows for the location scans, checkpointed after decoding.
-
-    The scan reads its input twice (rows and per-chunk summary); the
-    checkpoint keeps the JSON decoding to one pass and cuts the lineage.
-    """
-    checkpoint_root(spark)
-    return valid_result_rows(spark, d).select(*board.BOARD_COLUMNS).checkpoint(eager=True)
+    """Valid result rows for the location scans, narrowed to the columns they read."""
+    return valid_result_rows(spark, d).select(*board.BOARD_COLUMNS)
 
 
 def _sessions(spark, d, as_of):

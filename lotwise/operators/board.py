@@ -27,6 +27,9 @@ from lotwise.functions.columns import ceil_blocks, local_clock
 from lotwise.functions.labels import grouped_digits, one_decimal
 
 ACTING_ACTIONS = (VEHICLE_ENTERED, *PARKING_ACTIONS, VEHICLE_EXITING)
+# Columns of acting rows a location scan reads (``_v`` is the view-order key).
+SCAN_COLUMNS = ["location", "_v", "action", "license_plate", "result_time", "parked_duration_minutes",
+                "parked_blocks", "total_cost"]
 # The columns of valid result rows the boards read.
 BOARD_COLUMNS = ["partition", "offset", "result_time", "license_plate", "location", "action",
                  "parked_duration_minutes", "parked_blocks", "total_cost", "event_type", "applies"]
@@ -64,11 +67,18 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400, seed: DataFram
     that are not rescanned, so a scan can start at a later chunk.
     """
     loc = "location"
+    # Exactly the columns both branches read, so the summary reuses the rows' shuffle;
+    # partition and offset come back out of the ordering key at the end.
+    rows = rows.select(*SCAN_COLUMNS)
     rows = rows.withColumn("_chunk", F.floor(F.unix_seconds("result_time") / F.lit(chunk_seconds)).cast("long"))
     w = Window.partitionBy(loc, "_chunk").orderBy("_v")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(loc, "_chunk")
-    me = F.struct(F.col("_v").alias("v"), F.col("action").alias("action"), F.col("license_plate").alias("plate"))
+    # The previous row carries the slot's whole reported state; this also makes
+    # the per-chunk summary read the same columns as the rows, so both share one shuffle.
+    me = F.struct(F.col("_v").alias("v"), F.col("action").alias("action"), F.col("license_plate").alias("plate"),
+                  F.col("parked_duration_minutes").alias("minutes"), F.col("parked_blocks").alias("blocks"),
+                  F.col("total_cost").alias("cost"))
     rows = rows.select("*", F.lag(me).over(w).alias("_a_pred"), F.lead("result_time").over(w).alias("_a_next_t"),
                        F.min(F.struct(F.col("_v").alias("v"), F.col("action").alias("action"),
                                       F.col("result_time").alias("t"))).over(whole).alias("_first"))
@@ -109,6 +119,7 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400, seed: DataFram
         F.col("k_open"))
     return rows.select(
         *[c for c in rows.columns if not c.startswith(("_a_", "k_", "_det", "_first"))],
+        F.col("_v.partition").alias("partition"), F.col("_v.offset").alias("offset"),
         pred.alias("pred"),
         (F.col("_det_open") | (is_first & first_row_opens)).alias("opens"),
         session.getField("t").alias("session_start"),
@@ -119,7 +130,8 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400, seed: DataFram
 def chunk_ends(scanned: DataFrame) -> DataFrame:
     """Each slot's state at the end of every chunk: its last acting row and session start."""
     end = F.struct(F.col("_v").alias("v"), F.col("action").alias("action"), F.col("license_plate").alias("plate"),
-                   F.col("session_start").alias("session_start"))
+                   F.col("parked_duration_minutes").alias("minutes"), F.col("parked_blocks").alias("blocks"),
+                   F.col("total_cost").alias("cost"), F.col("session_start").alias("session_start"))
     return scanned.groupBy("location", "_chunk").agg(F.max(end).alias("end"))
 
 
@@ -128,8 +140,9 @@ def scan_seed(ends: DataFrame, first_chunk: int) -> DataFrame:
     last = ends.filter(F.col("_chunk") < first_chunk).groupBy("location").agg(F.max("end").alias("end"))
     return last.select(
         "location", F.lit(first_chunk - 1).cast("long").alias("_chunk"),
-        F.struct(F.col("end.v").alias("v"), F.col("end.action").alias("action"),
-                 F.col("end.plate").alias("plate")).alias("c_last"),
+        F.struct(F.col("end.v").alias("v"), F.col("end.action").alias("action"), F.col("end.plate").alias("plate"),
+                 F.col("end.minutes").alias("minutes"), F.col("end.blocks").alias("blocks"),
+                 F.col("end.cost").alias("cost")).alias("c_last"),
         F.when(F.col("end.session_start").isNotNull(),
                F.struct(F.col("end.v").alias("v"), F.col("end.session_start").alias("t"))).alias("c_det_open"))
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import decode_event_fields, event_time, is_json_object, utf8_text
-from lotwise.sources.topics import distinct_messages
 
 ORDER_COLUMNS = ["event_time", "offset", "partition"]
 
@@ -28,16 +27,24 @@ def _decoded(messages: DataFrame, text: Column, keep: list[str]) -> DataFrame:
         *keep, "f.timestamp", "f.timestamp_unix", "f.license_plate", "f.location", "f.status_code")
 
 
+def _once(decoded: DataFrame, dedupe: bool, with_topic: bool) -> DataFrame:
+    """Drop copies of a message after decoding: copies decode alike, and the
+    shuffle then moves narrow decoded rows instead of raw payloads."""
+    if not dedupe:
+        return decoded
+    return decoded.dropDuplicates(["topic", "partition", "offset"] if with_topic else ["partition", "offset"])
+
+
 def decode_events(envelope: DataFrame, *, dedupe: bool = True, keep: list[str] | None = None) -> DataFrame:
     """One row per message with the five event fields (all null for non-objects).
 
     ``keep`` carries extra envelope columns (such as ``timestamp`` renamed to
     ``arrival_time`` by the caller) through the decode.
     """
-    messages = distinct_messages(envelope) if dedupe else envelope
     extra = keep or []
-    out = _decoded(messages, utf8_text(F.col("value")), ["partition", "offset"] + extra)
-    return out.select(*DECODED_COLUMNS, *extra)
+    topic = [] if "topic" in extra else ["topic"]
+    out = _decoded(envelope, utf8_text(F.col("value")), ["partition", "offset"] + topic + extra)
+    return _once(out, dedupe, True).select(*DECODED_COLUMNS, *extra)
 
 
 def validate(decoded: DataFrame, *, watermark_column: str | None = None) -> DataFrame:
@@ -65,14 +72,15 @@ def valid_events(envelope: DataFrame, *, dedupe: bool = True, with_arrival: bool
     arrival order.  With ``dedupe=False`` copies of one message are kept; the
     lifecycle removes them itself after its plate shuffle, saving a shuffle.
     """
-    messages = distinct_messages(envelope) if dedupe else envelope
+    messages = envelope
     extra = []
     if with_arrival:
         messages = messages.withColumnRenamed("timestamp", "arrival_time")
         extra = ["topic", "arrival_time"]
-    decoded = _decoded(messages, utf8_text(F.col("value")), ["partition", "offset"] + extra)
+    decoded = _decoded(messages, utf8_text(F.col("value")), ["partition", "offset", "topic"] + extra[1:])
     guard = "arrival_time" if (streaming and with_arrival) else None
-    return validate(decoded, watermark_column=guard).select(*VALID_COLUMNS, *extra)
+    valid = _once(validate(decoded, watermark_column=guard), dedupe, True)
+    return valid.select(*VALID_COLUMNS, *extra)
 
 
 def rejected_events(envelope: DataFrame) -> DataFrame:
@@ -81,16 +89,15 @@ def rejected_events(envelope: DataFrame) -> DataFrame:
     Reasons, in order: ``null_value``, ``bad_json`` (empty, unparsable or not an
     object), ``missing_field`` (plate, location or status null), ``no_time``.
     """
-    messages = distinct_messages(envelope)
     text = utf8_text(F.col("value"))
-    decoded = messages.select("partition", "offset", "value", text.alias("raw"),
+    decoded = envelope.select("topic", "partition", "offset", "value", text.alias("raw"),
                               decode_event_fields(text).alias("f"))
     t = event_time(F.col("f.timestamp_unix"), F.col("f.timestamp"))
     missing = (F.col("f.license_plate").isNull() | F.col("f.location").isNull()
                | F.col("f.status_code").isNull())
     # Exactly the complement of valid_events; the reason is only a label on it,
     # and the (costlier) object check runs on rejected rows alone.
-    rejected = decoded.filter(missing | t.isNull())
+    rejected = _once(decoded.filter(missing | t.isNull()), True, True)
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(~F.coalesce(is_json_object(F.col("raw")), F.lit(False)), "bad_json")
               .when(missing, "missing_field")

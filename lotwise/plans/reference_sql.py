@@ -615,7 +615,95 @@ FROM valid WHERE NOT regexp_full_match(license_plate, '[0-9]{{2}}[A-Z]{{1,2}}-[0
 GROUP BY 1
 """
 
+DURATION_LABELS = f"""WITH {_BOARD}
+SELECT location, parked_duration_minutes,
+       CASE WHEN parked_duration_minutes < 60
+            THEN CAST(CAST(floor(parked_duration_minutes + 0.5) AS BIGINT) AS VARCHAR) || ' phút'
+            ELSE CAST(CAST(floor(parked_duration_minutes / 60) AS BIGINT) AS VARCHAR) || 'h '
+                 || CAST(CAST(floor(parked_duration_minutes - 60 * floor(parked_duration_minutes / 60) + 0.5)
+                              AS BIGINT) AS VARCHAR) || ' phút' END AS duration_label
+FROM fees
+"""
+
+MONEY_LABELS = f"""WITH {_BOARD}
+SELECT location, CAST(parked_blocks AS BIGINT) * 10000 AS total_cost,
+       replace(format('{{:,}}', CAST(parked_blocks AS BIGINT) * 10000), ',', '.') AS dots_label,
+       format('{{:,}}', CAST(parked_blocks AS BIGINT) * 10000) AS commas_label
+FROM fees
+"""
+
+OCCUPIED_TABLE = f"""WITH {_BOARD}
+SELECT CAST(row_number() OVER (ORDER BY location COLLATE "C") AS INTEGER) AS rank, location, license_plate,
+       parked_duration_minutes, parked_blocks, total_cost
+FROM slots
+"""
+
+PARKED_TABLE = f"""WITH {_BOARD}
+SELECT CAST(row_number() OVER (ORDER BY location COLLATE "C") AS INTEGER) AS rank, location, license_plate,
+       parked_start_time, parked_duration_minutes, parked_blocks, CAST(parked_blocks AS BIGINT) * 10000 AS total_cost
+FROM fees WHERE status = 'PARKED'
+"""
+
+LOT_GRID = f"""WITH {_BOARD}
+SELECT l.location, l.floor, l.slot, CAST(row_number() OVER (ORDER BY l.floor, l.slot) AS INTEGER) AS grid_order,
+       f.location IS NOT NULL AS occupied, f.license_plate, f.status, f.parked_duration_minutes, f.parked_blocks,
+       CAST(f.parked_blocks AS BIGINT) * 10000 AS total_cost
+FROM lot_layout l LEFT JOIN fees f ON l.location = f.location
+"""
+
+SLOT_LABELS = f"""WITH {_BOARD}
+SELECT l.location,
+       CASE WHEN s.location IS NOT NULL THEN coalesce(substr(s.license_plate, 1, 10), 'N/A') END AS plate_label,
+       CASE WHEN s.location IS NOT NULL THEN printf('%.1f', s.parked_duration_minutes) || ' phút' END
+         AS minutes_label,
+       CASE WHEN s.location IS NOT NULL THEN format('{{:,}}', s.total_cost) || ' đ' END AS cost_label,
+       CASE WHEN s.location IS NULL THEN 'TRỐNG' END AS marker
+FROM lot_layout l LEFT JOIN slots s ON l.location = s.location
+"""
+
+ACTIVITY_LOG = f"""WITH {_BOARD}
+SELECT "partition", "offset", result_time,
+       '[' || strftime(result_time + INTERVAL 7 HOUR, '%H:%M:%S') || '] ' ||
+       CASE WHEN action = 'vehicle_entered' THEN 'Xe ' || license_plate || ' vào tại ' || location
+            WHEN action IN ('vehicle_parked', 'parking_updated', 'periodic_update')
+              THEN 'Cập nhật: ' || license_plate || ' tại ' || location || ' - '
+                   || printf('%.1f', parked_duration_minutes) || ' phút - ' || format('{{:,}}', total_cost) || ' VNĐ'
+            ELSE 'Xe ' || pred_plate || ' ra khỏi ' || location END AS line
+FROM sess
+WHERE action <> 'vehicle_exiting' OR (pred_action IS NOT NULL AND pred_action <> 'vehicle_exiting')
+"""
+
+PERIODIC_UPDATES = f"""WITH {_LIFECYCLE},
+nxt AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY license_plate ORDER BY rn) AS next_t FROM lifecycle
+),
+spans AS (
+  SELECT license_plate, location, epoch(start_t) AS s,
+         greatest(epoch(event_time), epoch({SINCE})) AS lo,
+         least(coalesce(epoch(next_t), epoch({AS_OF})), epoch({AS_OF})) AS hi
+  FROM nxt WHERE action IN ('vehicle_parked', 'parking_updated')
+),
+ticks AS (
+  SELECT license_plate, location, s, unnest(generate_series(
+           CAST(greatest(1, ceil((lo - s) / 60.0)) AS BIGINT), CAST(ceil((hi - s) / 60.0) - 1 AS BIGINT))) AS k
+  FROM spans WHERE greatest(1, ceil((lo - s) / 60.0)) <= ceil((hi - s) / 60.0) - 1
+)
+SELECT make_timestamp(CAST((s + k * 60) * 1000000 AS BIGINT)) AS "timestamp", license_plate, location,
+       'PARKED' AS status, 'periodic_update' AS action, k * 60 / 60.0 AS parked_duration_minutes,
+       CAST(ceil(k * 60 / 600.0) AS INTEGER) AS parked_blocks, CAST(ceil(k * 60 / 600.0) AS BIGINT) * 10000 AS total_cost,
+       'timer_event' AS event_type
+FROM ticks
+"""
+
 ORACLE_SQL = {
+    "duration_labels": DURATION_LABELS,
+    "money_labels": MONEY_LABELS,
+    "occupied_table": OCCUPIED_TABLE,
+    "parked_table": PARKED_TABLE,
+    "lot_grid": LOT_GRID,
+    "slot_labels": SLOT_LABELS,
+    "activity_log": ACTIVITY_LOG,
+    "periodic_updates": PERIODIC_UPDATES,
     "hourly_revenue_profile": HOURLY_REVENUE_PROFILE,
     "billed_blocks_histogram": BILLED_BLOCKS_HISTOGRAM,
     "plate_format_issues": PLATE_FORMAT_ISSUES,

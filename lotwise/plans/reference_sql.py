@@ -695,7 +695,53 @@ SELECT make_timestamp(CAST((s + k * 60) * 1000000 AS BIGINT)) AS "timestamp", li
 FROM ticks
 """
 
+LIFECYCLE_WITH_TICKS = f"""WITH {_LIFECYCLE},
+nxt AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY license_plate ORDER BY rn) AS next_t FROM lifecycle
+),
+spans AS (
+  SELECT *, epoch(start_t) AS s,
+         greatest(epoch(event_time), epoch({SINCE})) AS lo,
+         least(coalesce(epoch(next_t), epoch({AS_OF})), epoch({AS_OF})) AS hi
+  FROM nxt WHERE action IN ('vehicle_parked', 'parking_updated')
+),
+ticks AS (
+  SELECT "partition", "offset", license_plate, location, s, unnest(generate_series(
+           CAST(greatest(1, ceil((lo - s) / 60.0)) AS BIGINT), CAST(ceil((hi - s) / 60.0) - 1 AS BIGINT))) AS k
+  FROM spans WHERE greatest(1, ceil((lo - s) / 60.0)) <= ceil((hi - s) / 60.0) - 1
+),
+last_p AS (
+  SELECT *,
+    last_value(CASE WHEN action IN ('vehicle_parked', 'parking_updated')
+                    THEN {{'rn': rn, 's': epoch(start_t), 't': epoch(event_time),
+                          'n': coalesce(epoch(next_t), epoch({AS_OF})), 'b': parked_blocks}} END IGNORE NULLS)
+      OVER (PARTITION BY license_plate ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lp
+  FROM nxt
+),
+events AS (
+  SELECT "partition", "offset", 'event' AS kind, "timestamp", license_plate, location, status, action,
+         parked_duration_minutes,
+         CAST(CASE WHEN action <> 'vehicle_moving' THEN parked_blocks
+                   WHEN lp IS NULL OR lp.rn <= coalesce(last_x, 0) THEN 0
+                   WHEN greatest(1, ceil((greatest(lp.t, epoch({SINCE})) - lp.s) / 60.0))
+                        <= ceil((least(lp.n, epoch({AS_OF})) - lp.s) / 60.0) - 1
+                     THEN ceil((ceil((least(lp.n, epoch({AS_OF})) - lp.s) / 60.0) - 1) * 60 / 600.0)
+                   ELSE lp.b END AS INTEGER) AS parked_blocks,
+         event_type
+  FROM last_p
+)
+SELECT "partition", "offset", kind, "timestamp", license_plate, location, status, action, parked_duration_minutes,
+       parked_blocks, CAST(parked_blocks AS BIGINT) * 10000 AS total_cost, event_type
+FROM events
+UNION ALL
+SELECT "partition", "offset", 'tick', make_timestamp(CAST((s + k * 60) * 1000000 AS BIGINT)), license_plate, location,
+       'PARKED', 'periodic_update', k * 60 / 60.0, CAST(ceil(k * 60 / 600.0) AS INTEGER),
+       CAST(ceil(k * 60 / 600.0) AS BIGINT) * 10000, 'timer_event'
+FROM ticks
+"""
+
 ORACLE_SQL = {
+    "lifecycle_with_ticks": LIFECYCLE_WITH_TICKS,
     "duration_labels": DURATION_LABELS,
     "money_labels": MONEY_LABELS,
     "occupied_table": OCCUPIED_TABLE,

@@ -740,7 +740,70 @@ SELECT "partition", "offset", 'tick', make_timestamp(CAST((s + k * 60) * 1000000
 FROM ticks
 """
 
+LOT_STATISTICS = f"""WITH {_BOARD}
+SELECT (SELECT count(*) FROM lot_layout) AS total_locations, (SELECT count(*) FROM slots) AS occupied_count,
+       (SELECT count(*) FROM lot_layout) - (SELECT count(*) FROM slots) AS available_count,
+       (SELECT CAST(coalesce(sum(CAST(parked_blocks AS BIGINT) * 10000) FILTER (WHERE status = 'PARKED'), 0)
+               AS BIGINT) FROM fees) AS total_revenue,
+       (SELECT count(*) FROM vres2 WHERE result_time <= {AS_OF}) AS messages_processed
+"""
+
+STALE_VEHICLE_STATE = VEHICLE_STATE.replace(
+    "FROM last WHERE action <> 'vehicle_exiting'",
+    f"FROM last WHERE action <> 'vehicle_exiting' AND last_update_time <= {AS_OF} - INTERVAL 24 HOUR").replace(
+    "CAST(parked_blocks AS BIGINT) * 10000 AS total_cost\n",
+    f"CAST(parked_blocks AS BIGINT) * 10000 AS total_cost,\n       (epoch({AS_OF}) - epoch(last_update_time)) / 3600.0 AS idle_hours\n")
+
+FULL_LOT_ALERTS = f"""WITH {_BOARD},
+changes AS (
+  SELECT result_time,
+         sum(CASE WHEN action <> 'vehicle_exiting' THEN 1 ELSE 0 END
+             - CASE WHEN pred_action IS NOT NULL AND pred_action <> 'vehicle_exiting' THEN 1 ELSE 0 END) AS d
+  FROM sess WHERE location IN (SELECT location FROM lot_layout) GROUP BY 1
+),
+counted AS (SELECT result_time, sum(d) OVER (ORDER BY result_time) AS c FROM changes),
+flags AS (
+  SELECT result_time, c = (SELECT count(*) FROM lot_layout) AS is_full,
+         coalesce(lag(c) OVER (ORDER BY result_time), 0) = (SELECT count(*) FROM lot_layout) AS was_full
+  FROM counted
+),
+flips AS (SELECT result_time, is_full FROM flags WHERE is_full <> was_full),
+paired AS (SELECT *, lead(result_time) OVER (ORDER BY result_time) AS end_time FROM flips)
+SELECT result_time AS start_time, end_time, (SELECT count(*) FROM lot_layout) AS slots FROM paired WHERE is_full
+"""
+
+RESULTS_ARCHIVE = f"""WITH {_RESULTS}
+SELECT "partition", "offset", CAST(coalesce("timestamp", message_time) + INTERVAL 7 HOUR AS DATE) AS result_date,
+       coalesce("timestamp", message_time) AS result_time, timestamp_unix, clean_plate AS license_plate, location,
+       status, action, parked_duration_minutes, parked_blocks, total_cost, event_type
+FROM rclean
+"""
+
+# The streaming lifecycle skips events older than one the plate already received.
+_KEPT = """valid_kept AS (
+  SELECT * FROM (
+    SELECT *, max(event_time) OVER (PARTITION BY license_plate ORDER BY arrival_time, "partition", "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+    FROM valid)
+  WHERE newest_before IS NULL OR newest_before <= event_time
+),
+seq AS ("""
+
+VEHICLE_LIFECYCLE_STREAM = LIFECYCLE_WITH_TICKS.replace("seq AS (", _KEPT, 1).replace(
+    "  FROM valid\n),\npre AS (", "  FROM valid_kept\n),\npre AS (", 1)
+
+VEHICLE_STATE_MERGE = VEHICLE_STATE.replace("seq AS (", _KEPT, 1).replace(
+    "  FROM valid WHERE event_time", "  FROM valid_kept WHERE event_time", 1)
+
 ORACLE_SQL = {
+    "lot_statistics": LOT_STATISTICS,
+    "stale_vehicle_state": STALE_VEHICLE_STATE,
+    "full_lot_alerts": FULL_LOT_ALERTS,
+    "results_archive": RESULTS_ARCHIVE,
+    "slot_board_stream": LIVE_FEES,
+    "reported_board_stream": SLOT_MAP,
+    "vehicle_lifecycle_stream": VEHICLE_LIFECYCLE_STREAM,
+    "vehicle_state_merge": VEHICLE_STATE_MERGE,
     "lifecycle_with_ticks": LIFECYCLE_WITH_TICKS,
     "duration_labels": DURATION_LABELS,
     "money_labels": MONEY_LABELS,

@@ -67,21 +67,24 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400, seed: DataFram
     that are not rescanned, so a scan can start at a later chunk.
     """
     loc = "location"
-    # Exactly the columns both branches read, so the summary reuses the rows' shuffle;
-    # partition and offset come back out of the ordering key at the end.
-    rows = rows.select(*SCAN_COLUMNS)
-    rows = rows.withColumn("_chunk", F.floor(F.unix_seconds("result_time") / F.lit(chunk_seconds)).cast("long"))
+    # Each row's reported slot state travels as one struct, so the rows and the
+    # per-chunk summary read exactly the same columns and share one shuffle.
+    # The fields come back out at the end.
+    rows = rows.select(
+        loc, "_v", "result_time", "action",
+        F.struct(F.col("_v").alias("v"), F.col("action").alias("action"), F.col("license_plate").alias("plate"),
+                 F.col("parked_duration_minutes").alias("minutes"), F.col("parked_blocks").alias("blocks"),
+                 F.col("total_cost").alias("cost")).alias("_me"),
+        F.struct(F.col("_v").alias("v"), F.col("action").alias("action"),
+                 F.col("result_time").alias("t")).alias("_row"))
+    rows = (rows.withColumn("_chunk", F.floor(F.unix_seconds("result_time") / F.lit(chunk_seconds)).cast("long"))
+            .filter(F.col("_chunk").isNotNull() & F.col(loc).isNotNull()))
     w = Window.partitionBy(loc, "_chunk").orderBy("_v")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(loc, "_chunk")
-    # The previous row carries the slot's whole reported state; this also makes
-    # the per-chunk summary read the same columns as the rows, so both share one shuffle.
-    me = F.struct(F.col("_v").alias("v"), F.col("action").alias("action"), F.col("license_plate").alias("plate"),
-                  F.col("parked_duration_minutes").alias("minutes"), F.col("parked_blocks").alias("blocks"),
-                  F.col("total_cost").alias("cost"))
+    me = F.col("_me")
     rows = rows.select("*", F.lag(me).over(w).alias("_a_pred"), F.lead("result_time").over(w).alias("_a_next_t"),
-                       F.min(F.struct(F.col("_v").alias("v"), F.col("action").alias("action"),
-                                      F.col("result_time").alias("t"))).over(whole).alias("_first"))
+                       F.min("_row").over(whole).alias("_first"))
     det = F.col("_a_pred").isNotNull() & _opens(F.col("action"), F.col("_a_pred").getField("action"))
     det = det | (F.col("action") == VEHICLE_ENTERED)
     rows = rows.withColumn("_det_open", det).withColumn(
@@ -90,8 +93,7 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400, seed: DataFram
 
     summary = rows.groupBy(loc, "_chunk").agg(
         F.max(me).alias("c_last"),
-        F.min(F.struct(F.col("_v").alias("v"), F.col("action").alias("action"),
-                       F.col("result_time").alias("t"))).alias("c_first"),
+        F.min("_row").alias("c_first"),
         F.max(F.when(F.col("_det_open"), F.struct(F.col("_v").alias("v"), F.col("result_time").alias("t"))))
         .alias("c_det_open"),
     )
@@ -118,8 +120,10 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400, seed: DataFram
                                          F.col("_first").getField("t").alias("t"))),
         F.col("k_open"))
     return rows.select(
-        *[c for c in rows.columns if not c.startswith(("_a_", "k_", "_det", "_first"))],
+        *[c for c in rows.columns if not c.startswith(("_a_", "k_", "_det", "_first", "_me", "_row"))],
         F.col("_v.partition").alias("partition"), F.col("_v.offset").alias("offset"),
+        F.col("_me.plate").alias("license_plate"), F.col("_me.minutes").alias("parked_duration_minutes"),
+        F.col("_me.blocks").alias("parked_blocks"), F.col("_me.cost").alias("total_cost"),
         pred.alias("pred"),
         (F.col("_det_open") | (is_first & first_row_opens)).alias("opens"),
         session.getField("t").alias("session_start"),

@@ -6,6 +6,8 @@ so it stays inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -118,3 +120,21 @@ def local_clock(ts: Column) -> Column:
 def ceil_blocks(seconds: Column, block_seconds: int) -> Column:
     """Started blocks for a duration in seconds, as INT."""
     return F.ceil(seconds / F.lit(float(block_seconds))).cast("int")
+
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def instant(value) -> Column:
+    """A point in time as a timestamp column, read as UTC whatever the session time zone.
+
+    Takes a column (returned as is), a datetime (naive ones are UTC) or
+    ``yyyy-MM-dd HH:mm:ss`` text in UTC.
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit((value - _EPOCH) // timedelta(microseconds=1)))

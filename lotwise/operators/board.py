@@ -23,7 +23,7 @@ from lotwise.config import (
     DEFAULT_TARIFF, ENTERING, PARKED, PARKING_ACTIONS, Tariff, VEHICLE_ENTERED, VEHICLE_EVENT,
     VEHICLE_EXITING,
 )
-from lotwise.functions.columns import ceil_blocks, local_clock
+from lotwise.functions.columns import ceil_blocks, instant, local_clock
 from lotwise.functions.labels import grouped_digits, one_decimal
 
 ACTING_ACTIONS = (VEHICLE_ENTERED, *PARKING_ACTIONS, VEHICLE_EXITING)
@@ -43,7 +43,7 @@ def acting_rows(valid: DataFrame, as_of=None) -> DataFrame:
     """Applying rows whose action changes a slot, up to ``as_of`` (inclusive)."""
     rows = valid.filter(F.col("applies") & F.col("action").isin(*ACTING_ACTIONS))
     if as_of is not None:
-        rows = rows.filter(F.col("result_time") <= F.lit(as_of).cast("timestamp"))
+        rows = rows.filter(F.col("result_time") <= instant(as_of))
     return rows.withColumn("_v", F.struct(
         F.col("result_time").alias("t"), (F.col("event_type") != VEHICLE_EVENT).cast("int").alias("late"),
         F.col("offset").alias("offset"), F.col("partition").alias("partition")))
@@ -220,7 +220,7 @@ def board_fee(start: Column, until: Column, tariff: Tariff) -> tuple[Column, Col
 
 def live_fees(sessions: DataFrame, as_of, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Reprice PARKED slots at ``as_of`` from their session start, one block minimum."""
-    at = F.lit(as_of).cast("timestamp")
+    at = instant(as_of)
     minutes, blocks, cost = board_fee(F.col("parked_start_time"), at, tariff)
     parked = (F.col("status") == PARKED) & F.col("parked_start_time").isNotNull()
     return sessions.select(
@@ -269,7 +269,7 @@ def bill_reconciliation(valid: DataFrame, as_of, tariff: Tariff = DEFAULT_TARIFF
 
 def messages_processed(valid: DataFrame, as_of) -> DataFrame:
     """Result messages with a plate and a location up to ``as_of``, whatever they say."""
-    rows = valid.filter(F.col("result_time") <= F.lit(as_of).cast("timestamp"))
+    rows = valid.filter(F.col("result_time") <= instant(as_of))
     return rows.agg(F.count(F.lit(1)).alias("messages_processed"))
 
 

@@ -98,8 +98,8 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
       which identifies the visit;
     * ``parked_start_time``: the visit's current parking start;
     * ``_next_t``: for parking rows, the time of the plate's next acting row;
-    * ``_last_parking``: for moves, the visit's latest parking row as
-      ``struct(o, t, start, blocks, next_t)``.
+    * ``_last_parking``: for moves and parking rows, the visit's latest
+      earlier parking row as ``struct(o, t, start, blocks, next_t, location)``.
 
     Copies of one message (equal partition and offset) are dropped here, after
     the plate shuffle, so callers need not deduplicate first.

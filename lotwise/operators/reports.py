@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.config import ENTERING, LOCAL_OFFSET_SECONDS, PARKED, VEHICLE_EXITING
-from lotwise.functions.columns import local_date
+from lotwise.functions.columns import instant, local_date
 from lotwise.functions.labels import duration_label, grouped_digits, one_decimal
 
 # Marker the grid shows on an empty slot ("empty" in Vietnamese).
@@ -185,8 +185,8 @@ def arrival_lag_quantiles_approx(valid_with_arrival: DataFrame) -> DataFrame:
 def hour_grid(spark: SparkSession, since, until) -> DataFrame:
     """Every whole hour in ``[since, until)``."""
     return spark.range(1).select(F.explode(F.sequence(
-        F.lit(since).cast("timestamp"), F.lit(until).cast("timestamp") - F.expr("INTERVAL 1 SECOND"),
-        F.expr("INTERVAL 1 HOUR"))).alias("hour")).filter(F.col("hour") < F.lit(until).cast("timestamp"))
+        instant(since), instant(until) - F.expr("INTERVAL 1 SECOND"),
+        F.expr("INTERVAL 1 HOUR"))).alias("hour")).filter(F.col("hour") < instant(until))
 
 
 def hourly_occupancy(scanned: DataFrame, layout: DataFrame, hours: DataFrame, since, until) -> DataFrame:
@@ -197,9 +197,9 @@ def hourly_occupancy(scanned: DataFrame, layout: DataFrame, hours: DataFrame, si
     intervals are disjoint, so this stays at most one row per slot-hour).
     """
     hour_us = 3_600_000_000.0
-    lo = F.greatest(F.unix_micros("result_time"), F.unix_micros(F.lit(since).cast("timestamp")))
-    hi = F.least(F.coalesce(F.unix_micros("next_t"), F.unix_micros(F.lit(until).cast("timestamp"))),
-                 F.unix_micros(F.lit(until).cast("timestamp")))
+    lo = F.greatest(F.unix_micros("result_time"), F.unix_micros(instant(since)))
+    hi = F.least(F.coalesce(F.unix_micros("next_t"), F.unix_micros(instant(until))),
+                 F.unix_micros(instant(until)))
     first_h = F.ceil(lo / F.lit(hour_us)).cast("long")
     last_h = (F.ceil(hi / F.lit(hour_us)) - 1).cast("long")
     held = (scanned.filter(F.col("action") != VEHICLE_EXITING)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.columns import instant
 from lotwise.config import (
     DEFAULT_TARIFF, ENTERING, KNOWN_STATUSES, PARKING_UPDATED, Tariff, VEHICLE_ENTERED, VEHICLE_EXITING,
     VEHICLE_PARKED,
@@ -82,7 +83,7 @@ def vehicle_state(lifecycle: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> Data
 
 def stale_vehicle_state(state: DataFrame, as_of, idle_hours: float = 24.0) -> DataFrame:
     """Vehicles whose state has not changed for ``idle_hours``: candidates for expiry."""
-    at = F.unix_seconds(F.lit(as_of).cast("timestamp"))
+    at = F.unix_seconds(instant(as_of))
     idle = (at - F.unix_seconds(F.col("last_update_time"))) / F.lit(3600.0)
     return state.withColumn("idle_hours", idle).filter(F.col("idle_hours") >= F.lit(idle_hours))
 

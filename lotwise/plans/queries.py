@@ -19,6 +19,7 @@ from lotwise.config import (
     PARKING_UPDATED, VEHICLE_ENTERED, VEHICLE_EXITING, VEHICLE_MOVING, VEHICLE_PARKED,
 )
 from lotwise.operators import board, events as ev, lifecycle as lc, quality, reports, results, ticks, visits
+from lotwise.functions.columns import instant
 from lotwise.session import checkpoint_root
 from lotwise.sources.topics import read_table
 
@@ -29,7 +30,7 @@ TICK_SECONDS = 60
 
 
 def _ts(text: str):
-    return F.lit(text).cast("timestamp")
+    return instant(text)
 
 
 # ---------------------------------------------------------------- inputs

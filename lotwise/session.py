@@ -52,6 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed streaming state (``transformWithState``) needs the RocksDB state store."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 _SHIPPED: set = set()
 
 

@@ -43,3 +43,25 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     # Only the columns the decoder needs are read; the key and timestamps are pruned.
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in scan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    d = os.path.join(data_dir, "sf0.001")
+
+    def rows(df):
+        cols = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
+                for f in df.schema.fields]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    names = ["completed_visit_costs", "hourly_occupancy", "live_fees", "daily_revenue", "stale_vehicle_state"]
+    before = {n: rows(getattr(queries, n)(spark, d)) for n in names}
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        for n in names:
+            assert rows(getattr(queries, n)(spark, d)) == before[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from lotwise.operators import board, reports
 
 AS_OF = "2024-01-01 01:00:00"
@@ -127,3 +130,21 @@ def test_seeded_scan_continues_an_earlier_scan(spark):
         want = sorted(tuple(r)[1:] for r in want_all if r._chunk >= first)
         got = sorted(tuple(r) for r in seeded.select(*cols).collect())
         assert got == want, k
+
+
+_actions = st.sampled_from(["vehicle_entered", "vehicle_parked", "parking_updated", "periodic_update",
+                            "vehicle_exiting", "vehicle_moving"])
+_row = st.tuples(st.sampled_from(["a", "b", "c"]), _actions, st.integers(0, 3000), st.sampled_from(["A1", "A2"]),
+                 st.floats(0, 100), st.integers(0, 9), st.integers(0, 90000),
+                 st.sampled_from(["vehicle_event", "timer_event", "heartbeat"]))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_row, max_size=25))
+def test_chunked_location_scan_matches_single_chunk_on_random_feeds(spark, rows):
+    valid = _valid(spark, rows)
+    cols = ["offset", "pred", "opens", "session_start", "next_t"]
+    one = sorted(board.location_scan(board.acting_rows(valid, AS_OF)).select(*cols).collect())
+    many = sorted(board.location_scan(board.acting_rows(valid, AS_OF), chunk_seconds=300)
+                  .select(*cols).collect())
+    assert one == many

@@ -126,8 +126,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
 def _may_overlap(percent: int):
     """Whether group counts ``p`` and ``q`` leave room for enough common shingles."""
     bound = F.aggregate(F.zip_with("p", "q", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    size = lambda c: F.aggregate(c, F.lit(0), lambda s, x: s + x)
-    return bound * 100 >= percent * (size("p") + size("q") - bound)
+    total = F.aggregate(F.zip_with("p", "q", lambda x, y: x + y), F.lit(0), lambda s, x: s + x)
+    return bound * (100 + percent) >= percent * total
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -160,7 +160,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     tested = bounded(members.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
     links = _verified(docs, tested, width, percent)
-    rest = bounded(across(members.withColumnRenamed("doc_id", "id"), components(links)).join(tested, ["a", "b"], "left_anti"))
+    points_of = counts.select(F.col("doc_id").alias("id"), F.col("counts").alias("point"))
+    rest = saved(across(members.withColumnRenamed("doc_id", "id"), components(links), points_of, _may_overlap(percent))
+                 .join(tested, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         links = links.unionByName(_verified(docs, rest, width, percent))
     found = components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))

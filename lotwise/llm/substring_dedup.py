@@ -4,7 +4,8 @@ Every text is compressed in rounds: runs of equal symbols and pairs chosen by th
 into named symbols. Names are hashes of content, so all tasks name alike without a shuffle. Apart from its
 edges, a passage is cut into the same symbols wherever it occurs; the symbols' known surroundings
 tell which ones are safe. Each window of words picks one safe symbol inside it as its anchor. Anchors in one
-document only prove all their windows unique, so only windows of shared anchors are compared.
+document only prove all their windows unique, so only windows of shared anchors are compared. Texts that
+equal an earlier one as a whole are found by one name for all their words.
 """
 
 from __future__ import annotations
@@ -78,6 +79,17 @@ def _windows(words: Words, hashes: np.ndarray, ranges: _Ranges, width: int) -> t
     return at, anchor
 
 
+def _whole(batches):
+    for ids, data, offsets in text_slices(batches):
+        words = Words(data, offsets)
+        h = words.hashes()
+        some = np.flatnonzero(words.counts)
+        low, high = words.first[:-1][some], words.first[1:][some] - 1
+        names = (pa.array(r(low, high).view(np.int64)) for r in (_Ranges(h), _Ranges(mix(h + STEP))))
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(some)), *names, pa.array(words.counts[some])],
+                                         ["doc_id", "name", "check", "n"])
+
+
 def _anchors(width: int):
     def emit(batches):
         for ids, data, offsets in text_slices(batches):
@@ -122,11 +134,15 @@ def _cut(width: int):
     def emit(batches):
         for batch in batches:
             text, counts, removed = [], [], []
-            for value, starts in zip(batch.column(1), batch.column(2), strict=True):
+            for value, starts, copy in zip(*batch.columns[1:], strict=True):
                 data = (value.as_py() or "").encode()
                 words = Words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
                 n = len(words.starts)
                 counts.append(n)
+                if copy.is_valid and n >= width:
+                    removed.append(n)
+                    text.append("")
+                    continue
                 if not starts.is_valid:
                     removed.append(0)
                     text.append(value.as_py())
@@ -160,17 +176,23 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     ship_package(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
     docs = docs.select("doc_id", "text")
-    anchors = docs.mapInArrow(_anchors(width), f"anchor long, doc_id {kind}")
+    whole = saved(docs.mapInArrow(_whole, f"doc_id {kind}, name long, check long, n long"))
+    first = saved(whole.groupBy("name", "check", "n").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                  .where("first < last").drop("last"))
+    copies = saved(whole.join(first, ["name", "check", "n"]).where("doc_id > first").select("doc_id").distinct())
+    single = docs.join(copies, "doc_id", "left_anti")
+    anchors = single.mapInArrow(_anchors(width), f"anchor long, doc_id {kind}")
     shared = saved(anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                    .where("first < last").select("anchor"))
     wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = saved(docs.join(wanted, "doc_id").mapInArrow(
+    windows = saved(single.join(wanted, "doc_id").mapInArrow(
         _candidates(width), f"window long, check long, doc_id {kind}, at int"))
     repeats = saved(windows.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                     .where("first < last").drop("last"))
-    removed = saved(windows.join(repeats, ["window", "check"]).where("doc_id > first").select("doc_id", "at"))
-    starts = removed.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
-    return docs.join(starts, "doc_id", "left").mapInArrow(
+    removed = windows.join(repeats, ["window", "check"]).where("doc_id > first").select("doc_id", "at")
+    starts = removed.groupBy("doc_id").agg(F.collect_set("at").alias("starts")).withColumn("copy", F.lit(None).cast("boolean"))
+    gone = starts.unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
+    return docs.join(saved(gone), "doc_id", "left").mapInArrow(
         _cut(width), f"doc_id {kind}, text string, n_words long, n_removed long")
 
 

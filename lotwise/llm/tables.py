@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.session import checkpoint_root
@@ -47,16 +47,22 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct())
 
 
-def across(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of ids that share an index ``key`` but lie in different components of ``found``."""
+def across(members: DataFrame, found: DataFrame, points: DataFrame | None = None, test: Column | None = None) -> DataFrame:
+    """Pairs ``(a, b)`` of ids that share an index ``key`` but lie in different components of ``found``.
+
+    With ``points`` ``(id, point)``, only pairs that pass ``test`` on their points ``p`` and ``q`` leave the join.
+    """
     placed = saved(members.join(saved(found), "id", "left")
                    .select("key", "id", F.coalesce("component_id", "id").alias("part")))
     mixed = saved(placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                   .where("low < high").select("key"))
-    rows = saved(placed.join(mixed, "key"))
-    x = rows.select("key", F.col("id").alias("b"), F.col("part").alias("bp"))
-    y = rows.select("key", F.col("id").alias("a"), F.col("part").alias("ap"))
-    return x.join(y, "key").where("ap <> bp AND a > b").select("a", "b").distinct()
+    rows = placed.join(mixed, "key")
+    rows = saved(rows.withColumn("point", F.lit(0)) if points is None else rows.join(points, "id"))
+    x = rows.select("key", F.col("id").alias("a"), F.col("part").alias("ap"), F.col("point").alias("p"))
+    y = rows.select("key", F.col("id").alias("b"), F.col("part").alias("bp"), F.col("point").alias("q"))
+    apart = (F.col("ap") != F.col("bp")) & (F.col("a") > F.col("b")) & (F.lit(True) if test is None else test)
+    same = x.withColumnRenamed("key", "k")
+    return same.join(y, (F.col("k") == F.col("key")) & apart).select("a", "b").distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

@@ -56,6 +56,8 @@ def _fold(log: DataFrame, files_per_batch: int) -> DataFrame:
     """Run the log through the keyed state and return the newest state per digest."""
     spark = log.sparkSession
     use_rocksdb_state(spark)
+    # Every partition keeps a store of its own: without this each takes 4 MB of disk before its first row.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     root = f"{checkpoint_root(spark)}/exact-dedup/{uuid.uuid4().hex}"
     folder = log.inputFiles()[0].rpartition("/")[0]
     best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("rank"), "locator")).alias("best")

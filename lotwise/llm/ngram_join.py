@@ -4,7 +4,8 @@ Shingles are hashed into groups. Two sets that are similar enough differ in fewe
 shingles than there are groups, so at least one group holds the same shingles in both:
 a digest per group is an exact index key and loses no pair. Each document is also a point
 of group counts. The sum of the smaller coordinates of two points bounds their overlap from
-above and discards most false candidates; the rest are verified on whole sets.
+above and discards most false candidates, first on few coordinates, then on many; the rest are
+verified on whole sets.
 
 Equal sets are collapsed first. Inside an index entry, documents are compared with
 the entry's smallest one, and only entries that still span several components are compared
@@ -24,7 +25,8 @@ from lotwise.llm.tables import across, components, saved
 from lotwise.llm.words import STEP, Words, mix, shingles, text_slices
 from lotwise.session import ship_package
 
-AXES = 32
+AXES = 128
+COARSE = 32
 
 
 @cache
@@ -91,11 +93,12 @@ def _points(width: int, percent: int):
             order = np.argsort(owner, kind="stable")
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)),
                                              pa.array(keys[order].view(np.int64)))
-            axes = pa.ListArray.from_arrays(pa.array((np.arange(n + 1) * AXES).astype(np.int32)),
-                                            pa.array(counts.astype(np.int32)))
+            coarse = counts.reshape(n, AXES // COARSE, COARSE).sum(1).ravel()
+            points = [pa.ListArray.from_arrays(pa.array(np.arange(0, len(c) + 1, len(c) // n, np.int32)), pa.array(c.astype(np.int32)))
+                      for c in (counts, coarse)]
             same = pa.array(_digests(doc, h, n).view(np.int64)), pa.array(_digests(doc, mix(h + STEP), n).view(np.int64))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(size), *same, lists, axes],
-                                             ["doc_id", "n_shingles", "digest", "check", "keys", "counts"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(size), *same, lists, *points],
+                                             ["doc_id", "n_shingles", "digest", "check", "keys", "counts", "coarse"])
 
     return index
 
@@ -141,7 +144,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ship_package(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
     points = saved(docs.select("doc_id", "text").mapInArrow(
-        _points(width, percent), f"doc_id {kind}, n_shingles long, digest long, check long, keys array<long>, counts array<int>"))
+        _points(width, percent), f"doc_id {kind}, n_shingles long, digest long, check long, keys array<long>, counts array<int>, coarse array<int>"))
     equal = saved(points.where("n_shingles > 0").groupBy("digest", "check").agg(F.min("doc_id").alias("first"),
                                                                                F.count("*").alias("n")).where("n > 1"))
     copies = saved(points.select("doc_id", "digest", "check").join(equal, ["digest", "check"])
@@ -151,7 +154,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     shared = saved(keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
                    .where("pivot < last").select("key", "pivot"))
     members = saved(keys.join(shared, "key"))
-    counts = saved(single.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "counts"))
+    counts = saved(single.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "counts", "coarse"))
 
     def bounded(pairs: DataFrame) -> DataFrame:
         p = counts.select(F.col("doc_id").alias("a"), F.col("counts").alias("p"))
@@ -160,8 +163,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     tested = bounded(members.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
     links = _verified(docs, tested, width, percent)
-    points_of = counts.select(F.col("doc_id").alias("id"), F.col("counts").alias("point"))
-    rest = saved(across(members.withColumnRenamed("doc_id", "id"), components(links), points_of, _may_overlap(percent))
+    points_of = counts.select(F.col("doc_id").alias("id"), F.col("coarse").alias("point"))
+    rest = bounded(across(members.withColumnRenamed("doc_id", "id"), components(links), points_of, _may_overlap(percent))
                  .join(tested, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
         links = links.unionByName(_verified(docs, rest, width, percent))

@@ -29,7 +29,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 
     Events apply by turn, then ``seq``. Each ``message`` event begins a message of its own, so
     rows that repeat a turn all stay. Ties in ``seq`` apply messages first, then by role and
-    text. Null kinds are ``message``; null roles and texts are empty; a null turn comes first.
+    text. A message's role is the last one named. Null kinds are ``message``; null roles and texts are empty; a null turn comes first.
     """
     events = events.select("conv_id", "turn", "seq", F.coalesce("kind", F.lit("message")).alias("kind"),
                            F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -40,11 +40,14 @@ def fold_events(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("kind") != "delta", 1)).over(log.rowsBetween(Window.unboundedPreceding, 0)).alias("version"))
     pieces = F.sort_array(F.collect_list(F.struct("at", F.when(F.col("kind") == "regenerate", F.lit(""))
                                                   .otherwise(F.col("text")).alias("text"))))
-    versions = events.groupBy("conv_id", "place", "version").agg(F.min_by("role", "at").alias("role"),
+    named = F.when(F.col("role") != "", F.col("at"))
+    versions = events.groupBy("conv_id", "place", "version").agg(F.max_by("role", named).alias("role"),
                                                                  pieces.alias("pieces"))
     last = versions.groupBy("conv_id", "place").agg(
-        F.max_by(F.struct("role", "pieces"), "version").alias("m"))
-    return last.select("conv_id", "place", "m.role", F.array_join(F.col("m.pieces.text"), "").alias("text"))
+        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("version"))).alias("role"),
+        F.max_by("pieces", "version").alias("pieces"))
+    return last.select("conv_id", "place", F.coalesce("role", F.lit("")).alias("role"),
+                       F.array_join(F.col("pieces.text"), "").alias("text"))
 
 
 def render(messages: DataFrame) -> DataFrame:

@@ -122,6 +122,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, te
                     [label, pa.ListArray.from_arrays(pa.array(at), pa.array(term.astype(np.int32)))], ["label", "terms"])
 
     found = rows.mapInArrow(hits, "label long, terms array<int>").toArrow().combine_chunks()
+    if not len(found):
+        return None
     x = np.zeros((len(found), len(kept)), np.int8)
     lists = found["terms"].combine_chunks()
     x[np.repeat(np.arange(len(found)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()] = 1

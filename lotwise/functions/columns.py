@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType, LongType, StringType, StructField, StructType,
+    ArrayType, DataType, DoubleType, LongType, MapType, StringType, StructField, StructType,
 )
 
 from lotwise.config import EPOCH_END, EPOCH_MIN, LOCAL_OFFSET, LOCAL_OFFSET_SECONDS
@@ -52,9 +52,19 @@ def utf8_text(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
+def json_object(text: Column, schema: DataType) -> Column:
+    """The text read as one strict JSON object, else null.
+
+    Read as the only element of an array, text after the object is an error too. A field of the
+    wrong JSON type is null on its own.
+    """
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), JSON_OPTIONS)
+    return F.when(F.size(one) == 1, F.element_at(one, 1))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one JSON object (not an array, scalar, broken text or object with text after it)."""
+    return json_object(text, MapType(StringType(), StringType())).isNotNull()
 
 
 def decode_event_fields(text: Column) -> Column:
@@ -63,7 +73,7 @@ def decode_event_fields(text: Column) -> Column:
     A field of the wrong JSON type (a quoted or fractional epoch) is null on
     its own while the others are kept.
     """
-    return F.from_json(text, EVENT_FIELDS_SCHEMA, JSON_OPTIONS)
+    return json_object(text, EVENT_FIELDS_SCHEMA)
 
 
 def event_time(timestamp_unix: Column, timestamp_text: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import decode_event_fields, event_time, is_json_object, utf8_text
+from lotwise.functions.columns import decode_event_fields, event_time, utf8_text
 
 ORDER_COLUMNS = ["event_time", "offset", "partition"]
 
@@ -95,11 +95,10 @@ def rejected_events(envelope: DataFrame) -> DataFrame:
     t = event_time(F.col("f.timestamp_unix"), F.col("f.timestamp"))
     missing = (F.col("f.license_plate").isNull() | F.col("f.location").isNull()
                | F.col("f.status_code").isNull())
-    # Exactly the complement of valid_events; the reason is only a label on it,
-    # and the (costlier) object check runs on rejected rows alone.
+    # Exactly the complement of valid_events; the reason is only a label on it.
     rejected = _once(decoded.filter(missing | t.isNull()), True, True)
     reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(~F.coalesce(is_json_object(F.col("raw")), F.lit(False)), "bad_json")
+              .when(F.col("f").isNull(), "bad_json")
               .when(missing, "missing_field")
               .otherwise("no_time"))
     return rejected.select("partition", "offset", reason.alias("reason"), "raw")

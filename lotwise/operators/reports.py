@@ -18,14 +18,10 @@ EMPTY_MARKER = "TRỐNG"
 COST_SUFFIX = " đ"
 
 
-def _layout(layout: DataFrame) -> DataFrame:
-    return F.broadcast(layout)
-
-
 def lot_grid(layout: DataFrame, fees: DataFrame) -> DataFrame:
     """One row per layout slot in floor, then numeric slot order, with its priced occupant."""
     order = F.row_number().over(Window.orderBy("floor", "slot"))
-    grid = _layout(layout).join(fees.select("location", "license_plate", "status", "parked_duration_minutes",
+    grid = layout.join(fees.select("location", "license_plate", "status", "parked_duration_minutes",
                                             "parked_blocks", "total_cost", F.lit(True).alias("_occ")),
                                 "location", "left")
     return grid.select("location", "floor", "slot", order.cast("int").alias("grid_order"),
@@ -49,7 +45,7 @@ def occupancy(layout: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def floor_occupancy(layout: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per floor: slots, occupied, entering, parked and free (layout locations only)."""
-    joined = _layout(layout).join(sessions.select("location", "status"), "location", "left")
+    joined = layout.join(sessions.select("location", "status"), "location", "left")
     return joined.groupBy("floor").agg(
         F.count(F.lit(1)).alias("slots"), F.count("status").alias("occupied"),
         F.count_if(F.col("status") == ENTERING).alias("entering"),
@@ -207,7 +203,7 @@ def hourly_occupancy(scanned: DataFrame, layout: DataFrame, hours: DataFrame, si
                     .otherwise(F.lit(PARKED)).alias("status"), first_h.alias("h0"), last_h.alias("h1"))
             .filter(F.col("h0") <= F.col("h1"))
             .select("location", "status", F.explode(F.sequence("h0", "h1")).alias("h")))
-    known = _layout(layout.select("location", F.lit(True).alias("_in")))
+    known = layout.select("location", F.lit(True).alias("_in"))
     counts = held.join(known, "location", "left").groupBy("h").agg(
         F.count(F.lit(1)).alias("occupied"), F.count_if(F.col("status") == ENTERING).alias("entering"),
         F.count_if(F.col("status") == PARKED).alias("parked"), F.count_if(F.col("_in").isNull()).alias("outside"))

@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from lotwise.config import TIMER_EVENT, VEHICLE_EVENT
 from lotwise.functions.columns import (
-    RESULT_FIELDS_SCHEMA, clean_plate, is_json_object, parse_result_timestamp, utf8_text,
+    RESULT_FIELDS_SCHEMA, clean_plate, json_object, parse_result_timestamp, utf8_text,
 )
 
 RESULT_COLUMNS = ["partition", "offset", "timestamp", "timestamp_unix", "license_plate", "location",
                   "status", "action", "parked_duration_minutes", "parked_blocks", "total_cost", "event_type"]
-VALID_RESULT_COLUMNS = ["partition", "offset", "result_time", "license_plate", "location", "status", "action",
-                        "parked_duration_minutes", "parked_blocks", "total_cost", "event_type", "applies"]
 
 # Text a producer wrote where a value was missing.
 MISSING_TEXT = ("None", "nan", "NaN")
@@ -37,9 +35,8 @@ def conformed_rows(envelope: DataFrame) -> DataFrame:
     """
     text = utf8_text(F.col("value"))
     parsed = (envelope.select("partition", "offset", F.col("timestamp").alias("message_time"), text.alias("_text"))
-              .filter(is_json_object(F.col("_text")))
-              .select("partition", "offset", "message_time",
-                      F.from_json("_text", RESULT_FIELDS_SCHEMA, {"allowSingleQuotes": "false"}).alias("f")))
+              .select("partition", "offset", "message_time", json_object(F.col("_text"), RESULT_FIELDS_SCHEMA).alias("f"))
+              .filter(F.col("f").isNotNull()))
     texts = [F.when(F.col(f"f.{c}").isNull() | F.col(f"f.{c}").isin(*MISSING_TEXT), F.lit(""))
              .otherwise(F.col(f"f.{c}")).alias(c) for c in TEXT_FIELDS]
     minutes = F.coalesce(F.col("f.parked_duration_minutes"), F.lit(0.0))
@@ -48,7 +45,7 @@ def conformed_rows(envelope: DataFrame) -> DataFrame:
         parse_result_timestamp(F.col("f.timestamp")).alias("timestamp"),
         F.coalesce(F.col("f.timestamp_unix"), F.lit(0)).alias("timestamp_unix"),
         *texts,
-        F.nanvl(minutes, F.lit(0.0)).alias("parked_duration_minutes"),
+        F.when(F.abs(minutes) < F.lit(float("inf")), minutes).otherwise(0.0).alias("parked_duration_minutes"),
         F.coalesce(F.col("f.parked_blocks").try_cast("int"), F.lit(0)).alias("parked_blocks"),
         F.coalesce(F.col("f.total_cost"), F.lit(0)).alias("total_cost"),
         F.col("f.timestamp").alias("raw_timestamp"),
@@ -90,15 +87,3 @@ def valid_results(conformed: DataFrame) -> DataFrame:
         event_type.alias("event_type"))
     return (rows.filter((F.col("license_plate") != "") & (F.col("location") != ""))
             .withColumn("applies", F.col("event_type").isin(VEHICLE_EVENT, TIMER_EVENT)))
-
-
-def view_order_key():
-    """The boards' order as one sortable struct."""
-    return F.struct(
-        F.col("result_time").alias("t"),
-        (F.col("event_type") != VEHICLE_EVENT).cast("int").alias("late"),
-        F.col("offset").alias("offset"),
-        F.col("partition").alias("partition"))
-
-
-VIEW_ORDER = ["result_time", "_not_vehicle_event", "offset", "partition"]

@@ -256,8 +256,9 @@ def arrival_lag_quantiles_approx(spark, d):
 
 def batch_latest_lifecycle(spark, d):
     """The lifecycle fed only each plate's newest event per one-minute arrival bucket."""
-    newest = quality.latest_per_vehicle(ev.valid_events(event_envelope(spark, d), with_arrival=True))
-    return lc.vehicle_lifecycle(newest.select(*ev.VALID_COLUMNS))
+    env = event_envelope(spark, d)
+    newest = quality.latest_per_vehicle(ev.valid_events(env, with_arrival=True))
+    return lc.vehicle_lifecycle(newest.select(*ev.VALID_COLUMNS), hot=lc.hot_plates(env))
 
 
 def live_clock_ticks(spark, d, as_of: str = PERIOD_END, run_seconds: int = 3600):

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from lotwise.sources.topics import MAX_FILE_AGE
+
 FEED_LINE_SCHEMA = StructType([
     StructField("source_file", StringType()),
     StructField("line_no", LongType()),
@@ -31,6 +33,8 @@ def read_feed_files(spark: SparkSession, folder: str, *, stream: bool = False,
     reader = spark.readStream if stream else spark.read
     reader = (reader.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
+    if stream:
+        reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder).select(F.col("value").alias("content"),

@@ -23,27 +23,14 @@ ENVELOPE_SCHEMA = StructType([
     StructField("timestampType", IntegerType()),
 ])
 
+# File streams skip files older than this; a backlog may be of any age.
+MAX_FILE_AGE = "36500d"
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, *, widen: bool = True) -> DataFrame:
-    """A landed table ``<tables_dir>/<name>.parquet``.
-
-    A landed file with a single row group is read by a single task; when the
-    scan has fewer partitions than the cluster has cores, rows are spread
-    round-robin before any decoding (``widen``).  Large inputs are split by
-    the scan itself and are left alone.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return widen_narrow_scan(df) if widen else df
-
-
-def widen_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan narrower than the default parallelism over all cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, *, stream: bool = True,
@@ -75,7 +62,7 @@ def read_topic_files(spark: SparkSession, path: str, *, stream: bool = True,
     """
     if not stream:
         return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

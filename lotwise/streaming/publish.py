@@ -23,7 +23,7 @@ def event_messages_from_feed(feed_events: DataFrame, *, partitions: int = 3) ->
     clustered by it and sorted by (event_time, source_file, line_no) within
     each Spark partition, which is the order a single writer sends them in.
     """
-    value = F.to_json(F.struct(*[F.col(c) for c in EVENT_VALUE_FIELDS]))
+    value = F.to_json(F.struct(*[F.col(c) for c in EVENT_VALUE_FIELDS]), {"ignoreNullFields": "false"})
     key = F.encode(F.col("license_plate"), "UTF-8")
     msgs = feed_events.select(
         key.alias("key"), F.encode(value, "UTF-8").alias("value"),

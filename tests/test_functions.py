@@ -69,3 +69,14 @@ def test_peek_keeps_the_first_messages_per_partition(spark):
     rows = peek_messages(env.unionByName(env), 10).orderBy("rank").collect()
     assert [r.rank for r in rows] == list(range(1, 11))
     assert rows[0].fields["license_plate"] == "29A-1" and rows[0].fields["timestamp_unix"] == "1704067200"
+
+
+def test_only_one_strict_json_object_is_read(spark):
+    from lotwise.functions.columns import decode_event_fields, is_json_object
+    good = ['{"license_plate": "A"}', ' {"license_plate": "A", "timestamp_unix": "5"} ', "{}"]
+    bad = ['{"license_plate": "A"} junk', "{'license_plate': 'A'}", "[]", "[{}]", "null", "", "1", '{"a": 1', '{}, {}', None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string").select(
+        "i", is_json_object(F.col("t")).alias("object"), decode_event_fields(F.col("t")).alias("f")).orderBy("i").collect()
+    assert [bool(r.object) for r in rows] == [True] * len(good) + [False] * len(bad)
+    assert [r.f is not None for r in rows] == [True] * len(good) + [False] * len(bad)
+    assert [r.f.license_plate for r in rows[:3]] == ["A", "A", None]

@@ -105,7 +105,7 @@ def money_labels(fees: DataFrame) -> DataFrame:
 
 def slot_labels(layout: DataFrame, slots: DataFrame) -> DataFrame:
     """Per layout slot: short plate, minutes and cost labels, or the empty marker."""
-    joined = _layout(layout.select("location")).join(
+    joined = layout.select("location").join(
         slots.select("location", "license_plate", "parked_duration_minutes", "total_cost",
                      F.lit(True).alias("_occ")), "location", "left")
     occ = F.col("_occ").isNotNull()
@@ -133,7 +133,7 @@ def daily_revenue(exits: DataFrame) -> DataFrame:
 
 def revenue_by_zone(exits: DataFrame, layout: DataFrame) -> DataFrame:
     """Exit charges by the zone of the exit slot; unknown locations form their own zone."""
-    joined = exits.join(_layout(layout.select("location", "zone")), "location", "left")
+    joined = exits.join(layout.select("location", "zone"), "location", "left")
     return joined.groupBy(F.coalesce(F.col("zone"), F.lit("unknown")).alias("zone")).agg(
         F.count(F.lit(1)).alias("exits"), F.sum("total_cost").alias("revenue"),
         F.avg("parked_duration_minutes").alias("avg_minutes"))
@@ -225,7 +225,7 @@ def full_lot_alerts(scanned: DataFrame, layout: DataFrame) -> DataFrame:
     pred = F.col("pred")
     before = (pred.isNotNull() & (pred.getField("action") != VEHICLE_EXITING)).cast("long")
     after = (F.col("action") != VEHICLE_EXITING).cast("long")
-    changes = (scanned.join(_layout(layout.select("location")), "location", "left_semi")
+    changes = (scanned.join(layout.select("location"), "location", "left_semi")
                .groupBy("result_time").agg(F.sum(after - before).alias("d"))
                .withColumn("_day", F.floor(F.unix_seconds("result_time") / 86400).cast("long")))
     day_tot = changes.groupBy("_day").agg(F.sum("d").alias("_dt"))

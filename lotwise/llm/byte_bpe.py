@@ -15,11 +15,13 @@ from functools import cache, lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 from lotwise.llm.segments import SPACES, SegmentIds
+from lotwise.llm.words import text_slices
 from lotwise.session import ship_package
 
 # The split pattern of the public rank files, with white space written out.
@@ -109,16 +111,24 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def encode(batches):
-        _, ids = _loaded(ranks)
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                rows = [list(chain.from_iterable(ids(t or ""))) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        _, ids_of = _loaded(ranks)
+        for owner, data, offsets in text_slices(batches):
+            ids, first = ids_of(data, offsets)
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([owner, lists], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
 
 
+def _digests(parts: pa.LargeBinaryArray, first: np.ndarray, without: int = 0) -> list[str]:
+    """SHA-256 of the joined parts of each text, less the last ``without`` bytes; ``first`` is where texts begin."""
+    _, at, data = parts.buffers()
+    if not len(parts):
+        return [hashlib.sha256().hexdigest()] * (len(first) - 1)
+    edges, data = np.frombuffer(at, np.int64)[first].tolist(), memoryview(data)
+    return [hashlib.sha256(data[a:max(a, b - without)]).hexdigest() for a, b in zip(edges, edges[1:], strict=False)]
+
+
 def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Encode and decode every whole text: ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``.
 
@@ -128,16 +138,14 @@ def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def digest(batches):
-        bpe, ids = _loaded(ranks)
-        names = {rank: str(rank) for rank in bpe.pieces}
-        for batch in batches:
-            counts, shown, decoded = [], [], []
-            for text in batch.column(1):
-                row = list(chain.from_iterable(ids(text.as_py() or "")))
-                counts.append(len(row))
-                shown.append(hashlib.sha256(",".join(map(names.__getitem__, row)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(b"".join(map(bpe.pieces.__getitem__, row))).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(shown), pa.array(decoded)],
+        bpe, ids_of = _loaded(ranks)
+        every = range(max(bpe.pieces) + 1)
+        names = pa.array([b"%d," % rank for rank in every], pa.large_binary())
+        pieces = pa.array([bpe.pieces.get(rank, b"") for rank in every], pa.large_binary())
+        for owner, data, offsets in text_slices(batches):
+            ids, first = ids_of(data, offsets)
+            shown, decoded = _digests(names.take(pa.array(ids)), first, 1), _digests(pieces.take(pa.array(ids)), first)
+            yield pa.RecordBatch.from_arrays([owner, pa.array(np.diff(first)), pa.array(shown), pa.array(decoded)],
                                              ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", "text").mapInArrow(

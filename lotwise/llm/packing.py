@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import zlib
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.segments import SegmentIds
 from lotwise.llm.tables import saved
+from lotwise.llm.words import text_slices
 from lotwise.session import ship_package
 
 LENGTH = 2048
@@ -50,11 +50,13 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = LENGT
         import os
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         ids_of = _loaded(tokenizer)
-        for batch in batches:
+        for docs_of, data, offsets in text_slices(batches):
             owner, starts, sizes, sums, totals = [], [], [], [], []
-            for i, text in enumerate(batch.column(1)):
-                ids = np.fromiter(chain(chain.from_iterable(ids_of(text.as_py() or "")), (end_id,)), "<u4")
-                n = len(ids)
+            found, first = ids_of(data, offsets)
+            found = np.insert(found, first[1:], end_id).astype("<u4")
+            first = first + np.arange(len(first))
+            for i, (low, high) in enumerate(zip(first.tolist(), first[1:].tolist(), strict=False)):
+                ids, n = found[low:high], high - low
                 edges = [*range(0, n, length), n]
                 if n % length > cut and n % cut:
                     edges.insert(-1, n - n % cut)
@@ -62,10 +64,10 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = LENGT
                     owner.append(i)
                     starts.append(a)
                     sizes.append(b - a)
-                    sums.append(zlib.crc32(ids[a:b].tobytes()))
+                    sums.append(zlib.crc32(ids[a:b]))
                     totals.append(n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner, pa.int64())), *(pa.array(c, pa.int64()) for c in (starts, sizes, sums, totals))],
+                [docs_of.take(pa.array(owner, pa.int64())), *(pa.array(c, pa.int64()) for c in (starts, sizes, sums, totals))],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     kind = dict(docs.dtypes)["doc_id"]

@@ -6,7 +6,6 @@ import hashlib
 import os
 import random
 import re
-from itertools import chain
 
 import numpy as np
 import pytest
@@ -90,6 +89,25 @@ def test_repeated_passages(docs, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def _encoded(ids_of, texts: list[str]) -> list[list[int]]:
+    raw = [text.encode() for text in texts]
+    ids, first = ids_of(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    return [part.tolist() for part in np.split(ids, first[1:-1])]
+
+
+def test_word_bpe_in_segments_equals_whole_texts():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = tokenizers.Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        ids_of = packing._loaded(file.read())
+    pick = random.Random(6)
+    parts = [*"aB éİΣ漢 \t\n\x1c\x85\xa0\u2003'sT1²!_́🙂\x00", "'ll", "  ", "the", "<|endoftext|>", "e\u0301"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(6000)]
+    assert _encoded(ids_of, texts) == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_byte_bpe_is_exact(spark, docs):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
@@ -97,9 +115,9 @@ def test_byte_bpe_is_exact(spark, docs):
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     known = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=model.ranks, special_tokens={})
     pick = random.Random(5)
-    for _ in range(3000):
-        text = "".join(pick.choices([*"ab é漢 \t\n\x1c\x85\xa0'sT1²!_́🙂\x00", "'ll", "  ", "the", "aaaa"], k=pick.randrange(14)))
-        assert list(chain.from_iterable(ids(text))) == known.encode_ordinary(text)
+    parts = [*"ab é漢 \t\n\x1c\x85\xa0\u2003\u3000'sT1²!_́🙂\x00", "'ll", "  ", "the", "aaaa"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(6000)]
+    assert _encoded(ids, texts) == [known.encode_ordinary(text) for text in texts]
     encoded = {r.doc_id: r.ids for r in byte_bpe.encode_texts(docs, ranks).collect()}
     digests = {r.doc_id: r for r in byte_bpe.round_trip_digests(docs, ranks).collect()}
     for i, text, *_ in _texts():

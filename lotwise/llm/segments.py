@@ -14,9 +14,16 @@ from lotwise.llm.words import SPACE
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _WIDE = [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
+
 
 def segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where segments begin in the UTF-8 bytes of many texts: at each text, and at ASCII white space after a word."""
+    """Where segments begin in the UTF-8 bytes of many texts.
+
+    They begin with each text, at ASCII white space after a word, and at ASCII punctuation after an ASCII letter.
+    """
     space = SPACE[data]
     begin = space.copy()
     begin[1:] &= ~space[:-1]
@@ -25,12 +32,13 @@ def segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     two = data[at - 2].astype(np.int64) << 8 | data[at - 1]
     three = data[at - 3].astype(np.int64) << 16 | two
     begin[at[np.isin(two, _WIDE) | np.isin(three, _WIDE)]] = False
+    begin[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
     begin[offsets[:-1][offsets[1:] > offsets[:-1]]] = True
     return np.flatnonzero(begin)
 
 
 class SegmentIds:
-    """Token ids of many texts at once, by segment: white space with the word after it.
+    """Token ids of many texts at once, by segment: white space with the word after it, or punctuation.
 
     ``encode`` turns a list of unknown segments into tuples of ids. Two
     generations of at most ``limit`` segments, none of them long, bound the memory; frequent segments stay.

@@ -101,9 +101,9 @@ def location_scan(rows: DataFrame, *, chunk_seconds: int = 86400, seed: DataFram
         summary = summary.unionByName(seed, allowMissingColumns=True)
     wb = Window.partitionBy(loc).orderBy("_chunk")
     bb = wb.rowsBetween(Window.unboundedPreceding, -1)
-    ba = wb.rowsBetween(1, Window.unboundedFollowing)
     summary = summary.select("*", F.max("c_last").over(bb).alias("k_pred"),
-                             F.min(F.col("c_first").getField("t")).over(ba).alias("k_next_t"))
+                             F.expr(f"lead(c_first.t, 1) IGNORE NULLS OVER (PARTITION BY {loc} ORDER BY _chunk)")
+                             .alias("k_next_t"))
     first = F.col("c_first")
     first_opens = _opens(first.getField("action"), F.col("k_pred").getField("action"))
     summary = summary.withColumn("c_open", F.greatest(

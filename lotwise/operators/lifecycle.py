@@ -161,7 +161,6 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
     ))
     wb = Window.partitionBy(PLATE).orderBy("_chunk")
     bb = wb.rowsBetween(Window.unboundedPreceding, -1)
-    ba = wb.rowsBetween(1, Window.unboundedFollowing)
     summary = summary.select(
         "*",
         F.max("c_last_x").over(bb).alias("k_last_x"),
@@ -183,7 +182,9 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
     summary = summary.select(
         "*",
         F.max("c_rs").over(bb).alias("k_rs"),
-        F.min("c_first_acting_t").over(ba).alias("k_next_acting_t"),
+        # Chunks are in order of time, so the next one that acts holds the earliest time.
+        F.expr(f"lead(c_first_acting_t, 1) IGNORE NULLS OVER (PARTITION BY {PLATE} ORDER BY _chunk)")
+        .alias("k_next_acting_t"),
     )
     lp = F.col("c_last_p")
     lp_rs = lp.getField("det") | ((lp.getField("o") == first.getField("o")) & F.col("c_first_rs"))

@@ -277,3 +277,17 @@ def plate_format_issues(valid: DataFrame) -> DataFrame:
     return (valid.filter(~p.rlike(CANONICAL_PLATE)).groupBy(issue.alias("issue"))
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct(p).alias("plates"),
                  F.min(p).alias("example")))
+
+
+def plate_aliases(valid: DataFrame) -> DataFrame:
+    """Plates that differ only by case, dash or trailing space, to decide which of them to merge.
+
+    One row per plate text of each group of two or more, with its own and its group's valid events.
+    Events are counted per plate text first, so a busy plate never travels as rows.
+    """
+    form = F.upper(F.rtrim(F.regexp_replace("license_plate", "[-–]", "")))
+    plates = valid.groupBy("license_plate").agg(F.count(F.lit(1)).alias("events")).withColumn("plate_form", form)
+    group = Window.partitionBy("plate_form")
+    return (plates.select("plate_form", "license_plate", "events", F.count(F.lit(1)).over(group).alias("group_plates"),
+                          F.sum("events").over(group).alias("group_events"))
+            .where("group_plates > 1"))

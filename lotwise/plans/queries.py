@@ -242,6 +242,10 @@ def plate_format_issues(spark, d):
     return reports.plate_format_issues(valid_events(spark, d))
 
 
+def plate_aliases(spark, d):
+    return reports.plate_aliases(valid_events(spark, d))
+
+
 def daily_distinct_plates_approx(spark, d):
     return reports.daily_distinct_plates_approx(valid_events(spark, d))
 

@@ -603,6 +603,13 @@ SELECT parked_blocks AS blocks, count(*) AS exits, CAST(sum(CAST(parked_blocks A
 FROM lifecycle WHERE action = 'vehicle_exiting' GROUP BY 1
 """
 
+PLATE_ALIASES = f"""WITH {_DECODED}, plates AS (
+  SELECT upper(rtrim(replace(replace(license_plate, '-', ''), '–', ''), ' ')) AS plate_form, license_plate, count(*) AS events
+  FROM valid GROUP BY license_plate),
+totals AS (SELECT plate_form, count(*) AS group_plates, CAST(sum(events) AS BIGINT) AS group_events FROM plates GROUP BY plate_form)
+SELECT plate_form, license_plate, events, group_plates, group_events
+FROM plates JOIN totals USING (plate_form) WHERE group_plates > 1"""
+
 PLATE_FORMAT_ISSUES = f"""WITH {_DECODED}
 SELECT CASE WHEN license_plate = '' THEN 'empty'
             WHEN regexp_matches(license_plate, '\\s$') THEN 'trailing_space'
@@ -815,6 +822,7 @@ ORACLE_SQL = {
     "periodic_updates": PERIODIC_UPDATES,
     "hourly_revenue_profile": HOURLY_REVENUE_PROFILE,
     "billed_blocks_histogram": BILLED_BLOCKS_HISTOGRAM,
+    "plate_aliases": PLATE_ALIASES,
     "plate_format_issues": PLATE_FORMAT_ISSUES,
     "decode_events": DECODE_EVENTS,
     "valid_events": VALID_EVENTS,

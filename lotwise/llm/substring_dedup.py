@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from lotwise.llm.tables import saved
 from lotwise.llm.words import STEP, Words, mix, powers, text_slices
@@ -87,7 +88,7 @@ def _whole(batches):
         low, high = words.first[:-1][some], words.first[1:][some] - 1
         names = (pa.array(r(low, high).view(np.int64)) for r in (_Ranges(h), _Ranges(mix(h + STEP))))
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(some)), *names, pa.array(words.counts[some])],
-                                         ["doc_id", "name", "check", "n"])
+                                         ["doc", "name", "check", "n"])
 
 
 def _anchors(width: int):
@@ -125,7 +126,7 @@ def _candidates(width: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ranges(at, at + width - 1).view(np.int64)), pa.array(check(at, at + width - 1).view(np.int64)),
                      ids.take(pa.array(doc)), pa.array((at - words.first[doc]).astype(np.int32))],
-                    ["window", "check", "doc_id", "at"])
+                    ["window", "check", "doc", "at"])
 
     return emit
 
@@ -160,43 +161,53 @@ def _cut(width: int):
                 text.append(b"".join(data[a:b] for a, b in bounds).decode())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(text, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                ["doc_id", "text", "n_words", "n_removed"])
+                ["row", "text", "n_words", "n_removed"])
 
     return emit
 
 
-def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
-    """Cut every word covered by ``width`` consecutive words that also occur in a document of smaller id.
+def _without_repeats(docs: DataFrame, width: int) -> DataFrame:
+    """``row, text, n_words, n_removed`` per input row; ``row`` holds the columns of ``docs`` other than ``text``.
 
-    One row per input row: ``doc_id, text, n_words, n_removed``. ``text`` lacks the removed words and the white
-    space before each. All windows are judged on the input. Words are runs without ASCII white space and
-    compared exactly. Null texts stay null and have no words; texts shorter than a window stay. Rows that repeat
-    an id count as one document. An empty table gives an empty result.
+    Rows may repeat an id with another text, so what to cut is kept by id and a hash of the text.
     """
     ship_package(docs.sparkSession)
-    kind = dict(docs.dtypes)["doc_id"]
-    docs = docs.select("doc_id", "text")
-    whole = saved(docs.mapInArrow(_whole, f"doc_id {kind}, name long, check long, n long"))
-    first = saved(whole.groupBy("name", "check", "n").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    docs = docs.select(row, "text", F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"))
+    types = dict(docs.select("doc", "doc.doc_id").dtypes)
+    whole = saved(docs.select("doc", "text").mapInArrow(_whole, f"doc {types['doc']}, name long, check long, n long"))
+    first = saved(whole.groupBy("name", "check", "n").agg(F.min("doc.doc_id").alias("first"), F.max("doc.doc_id").alias("last"))
                   .where("first < last").drop("last"))
-    copies = saved(whole.join(first, ["name", "check", "n"]).where("doc_id > first").select("doc_id").distinct())
-    single = docs.join(copies, "doc_id", "left_anti")
-    anchors = single.mapInArrow(_anchors(width), f"anchor long, doc_id {kind}")
+    copies = saved(whole.join(first, ["name", "check", "n"]).where("doc.doc_id > first").select("doc").distinct())
+    single = docs.select("doc", "text").join(copies, "doc", "left_anti").select("doc", "text", "doc.doc_id")
+    anchors = single.select("doc_id", "text").mapInArrow(_anchors(width), f"anchor long, doc_id {types['doc_id']}")
     shared = saved(anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                    .where("first < last").select("anchor"))
     wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = saved(single.join(wanted, "doc_id").mapInArrow(
-        _candidates(width), f"window long, check long, doc_id {kind}, at int"))
-    repeats = saved(windows.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    windows = saved(single.join(wanted, "doc_id").select("doc", "text", "anchors").mapInArrow(
+        _candidates(width), f"window long, check long, doc {types['doc']}, at int"))
+    repeats = saved(windows.groupBy("window", "check").agg(F.min("doc.doc_id").alias("first"), F.max("doc.doc_id").alias("last"))
                     .where("first < last").drop("last"))
-    removed = windows.join(repeats, ["window", "check"]).where("doc_id > first").select("doc_id", "at")
-    starts = removed.groupBy("doc_id").agg(F.collect_set("at").alias("starts")).withColumn("copy", F.lit(None).cast("boolean"))
-    gone = starts.unionByName(copies.select("doc_id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
-    return docs.join(saved(gone), "doc_id", "left").mapInArrow(
-        _cut(width), f"doc_id {kind}, text string, n_words long, n_removed long")
+    removed = windows.join(repeats, ["window", "check"]).where("doc.doc_id > first").select("doc", "at")
+    starts = removed.groupBy("doc").agg(F.collect_set("at").alias("starts")).withColumn("copy", F.lit(None).cast("boolean"))
+    gone = starts.unionByName(copies.select("doc", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy")))
+    schema = (StructType().add("row", docs.schema["row"].dataType).add("text", StringType())
+              .add("n_words", LongType()).add("n_removed", LongType()))
+    return docs.join(saved(gone), "doc", "left").select("row", "text", "starts", "copy").mapInArrow(_cut(width), schema)
+
+
+def remove_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
+    """Cut every word covered by ``width`` consecutive words that also occur in a document of smaller id.
+
+    One row per input row: ``doc_id, text, n_words, n_removed``. ``text`` lacks the removed words and the white
+    space before each. All windows are judged on the input. Words are runs without ASCII white space and
+    compared exactly. Null texts stay null and have no words; texts shorter than a window stay. Rows that repeat
+    an id count as one document. Rows without an id have no place in the order and stay as they are. An empty
+    table gives an empty result.
+    """
+    return _without_repeats(docs.select("doc_id", "text"), width).select("row.doc_id", "text", "n_words", "n_removed")
 
 
 def without_repeats(docs: DataFrame, width: int = WINDOW) -> DataFrame:
-    """The documents with repeated word sequences cut from their texts; other columns unchanged."""
-    cut = remove_repeats(docs, width).select("doc_id", F.col("text").alias("_kept_text"))
-    return docs.join(cut, "doc_id").withColumn("text", F.col("_kept_text")).select(docs.columns)
+    """The documents, row for row, with repeated word sequences cut from their texts; other columns unchanged."""
+    return _without_repeats(docs, width).select([F.col("text" if c == "text" else f"row.`{c}`") for c in docs.columns])

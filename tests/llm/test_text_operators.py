@@ -89,6 +89,17 @@ def test_repeated_passages(docs, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_keep_every_row(spark):
+    early, late = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [(1, early, "x"), (None, early, "y"), (None, None, "z"), (2, "new " + early, "p"), (2, "new " + early, "q"),
+            (3, early, "r"), (3, late, "s"), (3, "short", "t")]
+    found = substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.source: (r.doc_id, r.text) for r in found} == {
+        "x": (1, early), "y": (None, early), "z": (None, None), "p": (2, "new"), "q": (2, "new"), "r": (3, ""), "s": (3, late),
+        "t": (3, "short")}
+    assert len(found) == len(rows)
+
+
 def _encoded(ids_of, texts: list[str]) -> list[list[int]]:
     raw = [text.encode() for text in texts]
     ids, first = ids_of(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))

@@ -195,6 +195,16 @@ def test_main_text(spark):
     assert found == {1: "A & b\nx y\nC <t>\none\ntwo", 2: "", 3: "", 4: "just text"}
 
 
+def test_main_text_without_article_elements(spark):
+    page = "<div class=top>Our shop</div><div><a href=/{0}>{0}</a> | <a href=/x>x</a></div>{1}<div>Call us</div>"
+    notice = "<div class=hint>Closed today</div>"
+    rows = [(i, f"http://a.test/{i}", page.format(f"l{i}", f"{notice * (i % 2)}<div>story {i}<p>more {i}</div>")) for i in range(150)]
+    rows += [(200, "http://a.test/n", page.format("n", "<article>named</article>")), (201, "http://a.test/e", page.format("e", ""))]
+    rows += [(i, "http://b.test/", "<div>same</div>") for i in (300, 301)]
+    found = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"story {i}\nmore {i}" for i in range(150)} | {200: "named", 201: "", 300: "same", 301: "same"}
+
+
 def test_wrappers_generalise():
     assert wrappers.fold(["a", "b", "b", "c", "d", "c", "d"]) == ["a", "b+", "(c d)+"]
     assert wrappers.align(["nav", "p+", "end"], ["nav", "h", "p", "end"]) == ["nav", "h?", "p+", "end"]

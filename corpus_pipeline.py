@@ -17,8 +17,9 @@ from lotwise.session import checkpoint_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents with a toxicity score of 0.5 or more."""
-    scores = toxicity.toxicity_scores(docs, queries.training_labels(spark, tables_dir, "toxic"))
+    """Drop documents with a toxicity score of 0.5 or more, learned from the labelled rows of the table ``documents``."""
+    known = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    scores = toxicity.toxicity_scores(docs, queries.training_labels(spark, tables_dir, "toxic"), known=known)
     return docs.join(saved(scores.where("score >= 0.5").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.tables import saved
 from lotwise.llm.words import Words, text_slices
 from lotwise.session import ship_package
 
@@ -95,12 +96,13 @@ def fit_machine(index: np.ndarray, x: np.ndarray, y: np.ndarray, rank: int = 4,
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, terms: int = TERMS) -> Machine | None:
     """Fit on at most ``sample_rows`` labelled rows, chosen by a hash of the id; None without both labels.
 
-    ``labels`` holds ``(doc_id, label)``. The ``terms`` whose frequency differs most clearly between
+    ``labels`` holds ``(doc_id, label)``; those of other documents do not count. The ``terms`` whose frequency differs most clearly between
     the labels become features.
     """
     ship_package(docs.sparkSession)
-    chosen = (labels.where("label IS NOT NULL").select("doc_id", F.col("label").cast("long").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    chosen = saved(labels.where("label IS NOT NULL").select("doc_id", F.col("label").cast("long").alias("label"))
+                   .join(docs.select("doc_id"), "doc_id", "left_semi")
+                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
     counts = (rows.mapInArrow(_term_counts, "term long, clean long, toxic long").groupBy("term")
               .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
@@ -130,13 +132,15 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, te
     return fit_machine(index, x, found["label"].to_numpy().astype(float))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
+                    known: DataFrame | None = None) -> DataFrame:
     """Score every whole text: ``(doc_id, score)``, higher when label 1 is likelier.
 
+    ``known`` holds the documents that ``labels`` speak of, by default ``docs`` themselves.
     Null and empty texts get the score of a text without terms. Without labelled rows of
     both kinds every score is 0.
     """
-    model = train(docs, labels, sample_rows)
+    model = train(docs if known is None else known, labels, sample_rows)
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
 

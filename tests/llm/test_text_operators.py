@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lotwise.llm import (byte_bpe, chat_format, exact_dedup, forest_rules, lattice_dedup, ngram_join, packing,
                          substring_dedup, tables, toxicity, wrappers)
 
@@ -220,6 +221,22 @@ def test_classifiers_on_held_out_rows(spark, data_dir):
         assert right.first()[0] >= least
 
 
+def test_toxic_documents_without_labels_are_dropped(spark, tmp_path):
+    words = ["kindly garden morning", "vilest horrid scum"]
+    known = [(i, f"{words[i % 2]} number{i}") for i in range(400)]
+    spark.createDataFrame(known, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, i % 2) for i in range(400)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    new = spark.createDataFrame([(1000 + i, words[i % 2]) for i in range(6)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, new, str(tmp_path)).collect()} == {1000, 1002, 1004}
+
+
+def test_labels_of_other_documents_take_no_place_in_the_sample(spark):
+    docs = spark.createDataFrame([(i, ["garden", "horrid"][i % 2]) for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5000)], "doc_id long, label int")
+    assert toxicity.train(docs, labels, sample_rows=20) is not None
+
+
 def test_classifiers_take_odd_rows(spark, docs, no_docs):
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)] + [(21, None)], "doc_id long, label int")
     for scores in (forest_rules.quality_scores, toxicity.toxicity_scores):

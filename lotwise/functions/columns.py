@@ -1,17 +1,16 @@
 """Column expressions shared by the operators.
 
-Everything here is a plain ``Column`` built from ``pyspark.sql.functions``
-so it stays inside whole-stage code generation; no Python runs per row.
+Everything here is built from ``pyspark.sql.functions``, so it stays inside whole-stage code generation; no Python runs per row.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, DataType, DoubleType, LongType, MapType, StringType, StructField, StructType,
+    ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType,
 )
 
 from lotwise.config import EPOCH_END, EPOCH_MIN, LOCAL_OFFSET, LOCAL_OFFSET_SECONDS
@@ -52,28 +51,23 @@ def utf8_text(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
-def json_object(text: Column, schema: DataType) -> Column:
-    """The text read as one strict JSON object, else null.
+# Follows a message's text inside an array. Only a text that is one whole object leaves it in second and last place.
+_END = '{"license_plate":"end"}'
 
-    Read as the only element of an array, text after the object is an error too. A field of the
-    wrong JSON type is null on its own.
-    """
-    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), JSON_OPTIONS)
-    return F.when(F.size(one) == 1, F.element_at(one, 1))
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (not an array, scalar, broken text or object with text after it)."""
-    return json_object(text, MapType(StringType(), StringType())).isNotNull()
 
+def with_json_object(df: DataFrame, text: Column, schema: DataType, name: str) -> DataFrame:
+    """Add ``name``: the text read as one strict JSON object, else null.
 
-def decode_event_fields(text: Column) -> Column:
-    """The five event fields as a struct; anything but a JSON object gives all nulls.
+    Broken text, arrays, scalars, and objects with anything before or after them give null. A field of the
+    wrong JSON type is null on its own. ``schema`` is a map, or a struct with a field ``license_plate``.
 
-    A field of the wrong JSON type (a quoted or fractional epoch) is null on
-    its own while the others are kept.
+    The parse is the one element of an exploded array: the optimizer copies a plain column into
+    every filter and column that uses it, and then each of them parses the text again.
     """
-    return json_object(text, EVENT_FIELDS_SCHEMA)
+    two = F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END}]")), ArrayType(schema), JSON_OPTIONS)
+    last = F.get(name, F.lit(1))["license_plate"]
+    return (df.select("*", F.explode(F.array(two)).alias(name))
+            .withColumn(name, F.when((F.size(name) == 2) & (last == "end"), F.get(name, F.lit(0)))))
 
 
 def event_time(timestamp_unix: Column, timestamp_text: Column) -> Column:

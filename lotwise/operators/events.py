@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import decode_event_fields, event_time, utf8_text
+from lotwise.functions.columns import EVENT_FIELDS_SCHEMA, event_time, utf8_text, with_json_object
 
 ORDER_COLUMNS = ["event_time", "offset", "partition"]
 
@@ -22,8 +22,7 @@ VALID_COLUMNS = ["partition", "offset", "event_time", "timestamp_unix", "license
 
 
 def _decoded(messages: DataFrame, text: Column, keep: list[str]) -> DataFrame:
-    fields = decode_event_fields(text).alias("f")
-    return messages.select(*keep, fields).select(
+    return with_json_object(messages, text, EVENT_FIELDS_SCHEMA, "f").select(
         *keep, "f.timestamp", "f.timestamp_unix", "f.license_plate", "f.location", "f.status_code")
 
 
@@ -89,9 +88,8 @@ def rejected_events(envelope: DataFrame) -> DataFrame:
     Reasons, in order: ``null_value``, ``bad_json`` (empty, unparsable or not an
     object), ``missing_field`` (plate, location or status null), ``no_time``.
     """
-    text = utf8_text(F.col("value"))
-    decoded = envelope.select("topic", "partition", "offset", "value", text.alias("raw"),
-                              decode_event_fields(text).alias("f"))
+    messages = envelope.select("topic", "partition", "offset", "value", utf8_text(F.col("value")).alias("raw"))
+    decoded = with_json_object(messages, F.col("raw"), EVENT_FIELDS_SCHEMA, "f")
     t = event_time(F.col("f.timestamp_unix"), F.col("f.timestamp"))
     missing = (F.col("f.license_plate").isNull() | F.col("f.location").isNull()
                | F.col("f.status_code").isNull())

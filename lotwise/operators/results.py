@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lotwise.config import TIMER_EVENT, VEHICLE_EVENT
 from lotwise.functions.columns import (
-    RESULT_FIELDS_SCHEMA, clean_plate, json_object, parse_result_timestamp, utf8_text,
+    RESULT_FIELDS_SCHEMA, clean_plate, parse_result_timestamp, utf8_text, with_json_object,
 )
 
 RESULT_COLUMNS = ["partition", "offset", "timestamp", "timestamp_unix", "license_plate", "location",
@@ -33,9 +33,8 @@ def conformed_rows(envelope: DataFrame) -> DataFrame:
     holds each (topic, partition, offset) once, so no deduplication shuffle
     is needed here.
     """
-    text = utf8_text(F.col("value"))
-    parsed = (envelope.select("partition", "offset", F.col("timestamp").alias("message_time"), text.alias("_text"))
-              .select("partition", "offset", "message_time", json_object(F.col("_text"), RESULT_FIELDS_SCHEMA).alias("f"))
+    messages = envelope.select("partition", "offset", F.col("timestamp").alias("message_time"), "value")
+    parsed = (with_json_object(messages, utf8_text(F.col("value")), RESULT_FIELDS_SCHEMA, "f")
               .filter(F.col("f").isNotNull()))
     texts = [F.when(F.col(f"f.{c}").isNull() | F.col(f"f.{c}").isin(*MISSING_TEXT), F.lit(""))
              .otherwise(F.col(f"f.{c}")).alias(c) for c in TEXT_FIELDS]

@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from conftest import envelope
-from lotwise.functions.columns import clean_plate, event_time, parse_result_timestamp
+from lotwise.functions.columns import (
+    EVENT_FIELDS_SCHEMA, RESULT_FIELDS_SCHEMA, clean_plate, event_time, parse_result_timestamp, with_json_object,
+)
 from lotwise.functions.labels import duration_label, grouped_digits, one_decimal
-from lotwise.operators.events import rejected_events
+from lotwise.operators.events import rejected_events, valid_events
 from lotwise.operators.quality import peek_messages
+from lotwise.operators.results import conform_results
 
 
 def _one(spark, col, rows, schema):
@@ -72,11 +76,18 @@ def test_peek_keeps_the_first_messages_per_partition(spark):
 
 
 def test_only_one_strict_json_object_is_read(spark):
-    from lotwise.functions.columns import decode_event_fields, is_json_object
-    good = ['{"license_plate": "A"}', ' {"license_plate": "A", "timestamp_unix": "5"} ', "{}"]
-    bad = ['{"license_plate": "A"} junk', "{'license_plate': 'A'}", "[]", "[{}]", "null", "", "1", '{"a": 1', '{}, {}', None]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string").select(
-        "i", is_json_object(F.col("t")).alias("object"), decode_event_fields(F.col("t")).alias("f")).orderBy("i").collect()
-    assert [bool(r.object) for r in rows] == [True] * len(good) + [False] * len(bad)
-    assert [r.f is not None for r in rows] == [True] * len(good) + [False] * len(bad)
-    assert [r.f.license_plate for r in rows[:3]] == ["A", "A", None]
+    good = ['{"license_plate": "A"}', ' {"license_plate": "A", "timestamp_unix": "5"} ', "{}", '{"a": {"license_plate": "end"}}']
+    bad = ['{"license_plate": "A"} junk', '{"license_plate": "A"}]', '{"license_plate": "A"}] junk', "{'license_plate': 'A'}", "[]",
+           "[{}]", "null", "", " ", "1", '{"a": 1', '{"a": [1', '{"a": "b', "{}, {}", "{},", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    for schema in (EVENT_FIELDS_SCHEMA, RESULT_FIELDS_SCHEMA, MapType(StringType(), StringType())):
+        found = with_json_object(rows, F.col("t"), schema, "f").orderBy("i").collect()
+        assert [r.f is not None for r in found] == [True] * len(good) + [False] * len(bad)
+        assert [None if r.f == {} else r.f["license_plate"] for r in found[:3]] == ["A", "A", None]
+
+
+def test_messages_are_parsed_once(spark):
+    feed = envelope(spark, [("29A-1", "PARKED", 0, "A1")])
+    for df in (valid_events(feed), conform_results(feed), rejected_events(feed)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1

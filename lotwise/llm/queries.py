@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import (byte_bpe, exact_dedup, forest_rules, lattice_dedup, ngram_join, packing, substring_dedup,
-                         toxicity, wrappers)
+from lotwise.llm import (byte_bpe, centroids, exact_dedup, forest_rules, lattice_dedup, merge_bpe, ngram_join, packing,
+                         substring_dedup, toxicity, wrappers)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = substring_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding after three rounds with 16 centroids."""
+    return centroids.centroid_clusters(_table(spark, tables_dir, "embeddings"))
+
+
+def merge_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts and digests of every document encoded with a tokenizer file and decoded again."""
+    with open(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
+        tokenizer = file.read()
+    return merge_bpe.round_trip(_table(spark, tables_dir, "documents"), tokenizer)

@@ -107,6 +107,11 @@ def clean_plate(raw: Column) -> Column:
     return F.when(quoted != "", quoted).otherwise(stripped)
 
 
+def plate_form(plate: Column) -> Column:
+    """What spellings of one plate share: upper case, without hyphens, en dashes and trailing blanks."""
+    return F.upper(F.rtrim(F.regexp_replace(plate, "[-–]", "")))
+
+
 def local_date(ts: Column) -> Column:
     """Calendar date of an instant at the lot's UTC+07:00 offset."""
     local_seconds = F.unix_seconds(ts) + F.lit(LOCAL_OFFSET_SECONDS)

@@ -70,7 +70,7 @@ def hot_plates(envelope: DataFrame, *, fraction: float = 1e-5, min_rows: int = 5
     return counts.filter(F.col("count") >= threshold).select(F.col("key").cast("string").alias(PLATE))
 
 
-def _with_chunks(events: DataFrame, hot: DataFrame | None, chunk_seconds: int) -> DataFrame:
+def with_chunks(events: DataFrame, hot: DataFrame | None, chunk_seconds: int) -> DataFrame:
     """Add ``_chunk``: an event-time bucket for hot plates, 0 for every other plate."""
     if hot is None:
         return events.withColumn("_chunk", F.lit(0).cast("long"))
@@ -113,7 +113,7 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
     # Exactly the columns both branches of the scan use, so the per-chunk
     # summary reuses the event shuffle instead of decoding the input again.
     events = events.select(*SCAN_COLUMNS)
-    rows = _with_chunks(events, hot, chunk_seconds).withColumn(
+    rows = with_chunks(events, hot, chunk_seconds).withColumn(
         "_o", F.struct(F.col("event_time").alias("t"), "offset", "partition"))
     w = Window.partitionBy(PLATE, "_chunk").orderBy("event_time", "offset", "partition")
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.config import ENTERING, LOCAL_OFFSET_SECONDS, PARKED, VEHICLE_EXITING
-from lotwise.functions.columns import instant, local_date
+from lotwise.config import ENTERING, LOCAL_OFFSET_SECONDS, PARKED, PARKING_UPDATED, VEHICLE_EXITING, VEHICLE_PARKED
+from lotwise.functions.columns import instant, local_date, plate_form
 from lotwise.functions.labels import duration_label, grouped_digits, one_decimal
 
 # Marker the grid shows on an empty slot ("empty" in Vietnamese).
@@ -285,9 +285,41 @@ def plate_aliases(valid: DataFrame) -> DataFrame:
     One row per plate text of each group of two or more, with its own and its group's valid events.
     Events are counted per plate text first, so a busy plate never travels as rows.
     """
-    form = F.upper(F.rtrim(F.regexp_replace("license_plate", "[-–]", "")))
-    plates = valid.groupBy("license_plate").agg(F.count(F.lit(1)).alias("events")).withColumn("plate_form", form)
+    plates = valid.groupBy("license_plate").agg(F.count(F.lit(1)).alias("events")).withColumn("plate_form", plate_form(F.col("license_plate")))
     group = Window.partitionBy("plate_form")
     return (plates.select("plate_form", "license_plate", "events", F.count(F.lit(1)).over(group).alias("group_plates"),
                           F.sum("events").over(group).alias("group_events"))
             .where("group_plates > 1"))
+
+
+def slot_utilisation(lifecycle: DataFrame, layout: DataFrame, since, until, *, chunk_seconds: int = 86400) -> DataFrame:
+    """Per layout slot, how long it was held, how long by several vehicles at once, and by how many at most.
+
+    ``lifecycle`` holds rows of ``lifecycle_rows``. A parking row holds its slot until the plate's next row. Arrivals
+    and departures are summed per slot and second before anything is ordered, so a busy slot is no longer than its time.
+    The number of vehicles is a running sum inside each slot and day, plus what the days before leave behind.
+    """
+    first, last = F.unix_seconds(instant(since)), F.unix_seconds(instant(until))
+    holds = lifecycle.where(F.col("action").isin(VEHICLE_PARKED, PARKING_UPDATED)).select(
+        "location", F.greatest(F.unix_seconds("event_time"), first).alias("begin"),
+        F.least(F.coalesce(F.unix_seconds("_next_t"), last), last).alias("end")).where("begin < end")
+    turn = F.explode(F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")),
+                             F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("turn")
+    turns = (holds.join(layout.select("location"), "location", "left_semi").select("location", turn)
+             .groupBy("location", "turn.at").agg(F.sum("turn.change").alias("change"))
+             .withColumn("chunk", F.floor(F.col("at") / chunk_seconds)))
+    inside, over_days = Window.partitionBy("location", "chunk").orderBy("at"), Window.partitionBy("location").orderBy("chunk")
+    days = turns.groupBy("location", "chunk").agg(F.sum("change").alias("net"), F.min("at").alias("from")).select(
+        "location", "chunk", (F.sum("net").over(over_days) - F.col("net")).alias("before"), F.lead("from").over(over_days).alias("then"))
+    spans = turns.select("*", F.sum("change").over(inside).alias("here"), F.lead("at").over(inside).alias("next")).join(
+        days, ["location", "chunk"]).select(
+        "location", (F.col("here") + F.col("before")).alias("vehicles"),
+        (F.coalesce("next", "then", "at") - F.col("at")).alias("seconds"))
+    used = spans.groupBy("location").agg(
+        F.sum(F.when(F.col("vehicles") > 0, F.col("seconds"))).alias("used_seconds"),
+        F.sum(F.when(F.col("vehicles") > 1, F.col("seconds"))).alias("shared_seconds"),
+        F.sum(F.col("vehicles") * F.col("seconds")).alias("vehicle_seconds"), F.max("vehicles").alias("peak_vehicles"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c)
+              for c in ("used_seconds", "shared_seconds", "vehicle_seconds", "peak_vehicles")]
+    return (layout.select("location").join(used, "location", "left").select("location", *counts)
+            .withColumn("used_share", F.col("used_seconds") / (last - first)))

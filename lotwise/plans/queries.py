@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from lotwise.config import (
     PARKING_UPDATED, VEHICLE_ENTERED, VEHICLE_EXITING, VEHICLE_MOVING, VEHICLE_PARKED,
 )
-from lotwise.operators import board, events as ev, lifecycle as lc, quality, reports, results, ticks, visits
-from lotwise.functions.columns import instant
+from lotwise.operators import audit, board, events as ev, lifecycle as lc, quality, reports, results, ticks, visits
+from lotwise.functions.columns import instant, plate_form
 from lotwise.session import checkpoint_root
+from lotwise.sources.outputs import export_visits, replace_table
 from lotwise.sources.topics import read_table
 
 # The feed's reporting period: 28 days of March 2025, UTC.
@@ -102,8 +103,9 @@ def valid_events(spark, d):
     return ev.valid_events(event_envelope(spark, d))
 
 
-def rejected_events(spark, d):
-    return ev.rejected_events(event_envelope(spark, d))
+def rejected_events(spark, d, table: str | None = None):
+    """Messages that are no valid events, written to a quarantine table of their own (a scratch one by default)."""
+    return replace_table(ev.rejected_events(event_envelope(spark, d)), table or _scratch(spark, "rejected-events"))
 
 
 def feed_line_events(spark, d):
@@ -162,8 +164,9 @@ def vehicle_lifecycle(spark, d):
     return lifecycle_input(spark, d).select(*lc.LIFECYCLE_COLUMNS)
 
 
-def completed_visit_costs(spark, d):
-    return reports.completed_visit_costs(exits(spark, d))
+def completed_visit_costs(spark, d, table: str | None = None):
+    """What each completed visit cost, written to a table (a scratch one by default)."""
+    return replace_table(reports.completed_visit_costs(exits(spark, d)), table or _scratch(spark, "visit-costs"))
 
 
 def vehicle_entries(spark, d):
@@ -206,6 +209,15 @@ def visit_summaries(spark, d):
     return visits.visit_summaries(lifecycle_input(spark, d))
 
 
+def parking_history_export(spark, d, folder: str | None = None):
+    """Completed visits as CSV files per local day of exit, read back."""
+    return export_visits(visit_summaries(spark, d), folder or _scratch(spark, "parking-history"))
+
+
+def slot_utilisation(spark, d, since: str = PERIOD_START, until: str = PERIOD_END):
+    return reports.slot_utilisation(lifecycle_input(spark, d), layout(spark, d), since, until)
+
+
 def ignored_events(spark, d):
     return visits.ignored_events(lifecycle_input(spark, d, keep_ignored=True))
 
@@ -271,6 +283,38 @@ def live_clock_ticks(spark, d, as_of: str = PERIOD_END, run_seconds: int = 3600)
     return ticks.wall_clock_ticks(state, run_start=as_of, run_seconds=run_seconds, every=TICK_SECONDS)
 
 
+# ---------------------------------------------------------------- audits
+
+def recorded_results(spark: SparkSession, d: str) -> DataFrame:
+    """Valid rows of the results recorded from the visits of the event feed."""
+    return results.valid_results(results.conformed_rows(read_table(spark, d, "event_results"))).select(*board.BOARD_COLUMNS)
+
+
+def board_drift(spark, d):
+    return audit.board_drift(lifecycle_input(spark, d), recorded_results(spark, d), hot=lc.hot_plates(event_envelope(spark, d)))
+
+
+def exit_billing_audit(spark, d, as_of: str = PERIOD_END):
+    return audit.exit_billing_audit(exits(spark, d), board.exit_receipts_rows(recorded_results(spark, d), as_of), as_of)
+
+
+def merged_plate_bills(spark, d):
+    env = event_envelope(spark, d)
+    events, hot = ev.valid_events(env, dedupe=False).select(*lc.SCAN_COLUMNS), lc.hot_plates(env)
+    form = plate_form(F.col(lc.PLATE))
+    merged = lc.lifecycle_rows(events.withColumn(lc.PLATE, form), hot=hot.select(form.alias(lc.PLATE)).distinct())
+    return audit.merged_plate_bills(events, lc.lifecycle_rows(events, hot=hot), merged)
+
+
+def late_bill_corrections(spark, d):
+    env = event_envelope(spark, d)
+    hot = lc.hot_plates(env)
+    arrived = ev.valid_events(env, with_arrival=True)
+    stale = quality.stale_plate_events(arrived, hot=hot).select("partition", "offset")
+    live = lc.lifecycle_rows(arrived.join(stale, ["partition", "offset"], "left_anti"), hot=hot)
+    return audit.late_bill_corrections(live.where(F.col("action") == VEHICLE_EXITING), exits(spark, d))
+
+
 # ---------------------------------------------------------------- results and boards
 
 def conform_results(spark, d):

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the reports return.
 
 Each constant is a complete query over the landed tables, registered as
-views named ``event_messages``, ``result_messages``, ``feed_lines`` and
-``lot_layout``.  The SQL is written independently of the Spark operators:
+views named ``event_messages``, ``result_messages``, ``feed_lines``,
+``event_results`` and ``lot_layout``.  The SQL is written independently of the Spark operators:
 the state machine here is a plain single-level window per plate (and per
 location for the boards), so comparing the two checks the chunked scans.
 Times are returned as UTC timestamps without zone.
@@ -802,7 +802,114 @@ VEHICLE_LIFECYCLE_STREAM = LIFECYCLE_WITH_TICKS.replace("seq AS (", _KEPT, 1).re
 VEHICLE_STATE_MERGE = VEHICLE_STATE.replace("seq AS (", _KEPT, 1).replace(
     "  FROM valid WHERE event_time", "  FROM valid_kept WHERE event_time", 1)
 
+# The results recorded from the event feed's own visits.
+_RECORDED_BOARD = _BOARD.replace("FROM result_messages", "FROM event_results")
+
+SLOT_UTILISATION = f"""WITH {_LIFECYCLE},
+holds AS (
+  SELECT location, action, greatest(timestamp_unix, epoch({SINCE})) AS a,
+         least(coalesce(lead(timestamp_unix) OVER (PARTITION BY license_plate ORDER BY rn), epoch({AS_OF})), epoch({AS_OF})) AS b
+  FROM lifecycle
+),
+held AS (SELECT * FROM holds WHERE action IN ('vehicle_parked', 'parking_updated') AND a < b),
+marks AS (SELECT DISTINCT location, t FROM (SELECT location, a AS t FROM held UNION ALL SELECT location, b FROM held)),
+pieces AS (SELECT location, t, lead(t) OVER (PARTITION BY location ORDER BY t) AS u FROM marks),
+counted AS (
+  SELECT p.location, p.u - p.t AS s, count(*) AS n
+  FROM pieces p JOIN held h ON h.location = p.location AND h.a <= p.t AND h.b >= p.u GROUP BY p.location, p.t, p.u
+)
+SELECT l.location, CAST(coalesce(sum(s), 0) AS BIGINT) AS used_seconds,
+       CAST(coalesce(sum(s) FILTER (WHERE n > 1), 0) AS BIGINT) AS shared_seconds,
+       CAST(coalesce(sum(s * n), 0) AS BIGINT) AS vehicle_seconds, coalesce(max(n), 0) AS peak_vehicles,
+       coalesce(sum(s), 0) / (epoch({AS_OF}) - epoch({SINCE})) AS used_share
+FROM lot_layout l LEFT JOIN counted c ON c.location = l.location GROUP BY l.location
+"""
+
+BOARD_DRIFT = f"""WITH {_LIFECYCLE}, {_RECORDED_BOARD},
+reports AS (
+  SELECT location, license_plate, result_time, total_cost AS reported FROM vres2
+  WHERE applies AND action IN ('vehicle_parked', 'parking_updated', 'periodic_update')
+),
+latest AS (
+  SELECT license_plate, "timestamp", arg_max(action, rn) AS action, arg_max(start_t, rn) AS start_t,
+         arg_max(CAST(parked_blocks AS BIGINT) * 10000, rn) AS total_cost
+  FROM lifecycle GROUP BY 1, 2
+),
+costed AS (
+  SELECT r.location, reported,
+         CASE WHEN l.action IN ('vehicle_parked', 'parking_updated')
+              THEN greatest(l.total_cost, CAST(ceil((epoch_us(result_time) - epoch_us(start_t)) / 6e8) AS BIGINT) * 10000)
+              WHEN l.action <> 'vehicle_exiting' THEN l.total_cost END AS cost
+  FROM reports r ASOF LEFT JOIN latest l ON r.license_plate = l.license_plate AND r.result_time >= l."timestamp"
+)
+SELECT location, count(*) AS reports, count(*) - count(cost) AS unmatched, count(*) FILTER (WHERE cost <> reported) AS drifted,
+       CAST(coalesce(sum(reported) FILTER (WHERE cost IS NOT NULL), 0) AS BIGINT) AS reported_cost,
+       CAST(coalesce(sum(cost), 0) AS BIGINT) AS lifecycle_cost,
+       CAST(coalesce(sum(reported) FILTER (WHERE cost IS NOT NULL), 0) - coalesce(sum(cost), 0) AS BIGINT) AS drift
+FROM costed GROUP BY location
+"""
+
+EXIT_BILLING_AUDIT = f"""WITH {_LIFECYCLE}, {_RECORDED_BOARD},
+a AS (
+  SELECT license_plate, "timestamp" AS exit_time, count(*) AS exits, sum(CAST(parked_blocks AS BIGINT) * 10000) AS charged
+  FROM lifecycle WHERE action = 'vehicle_exiting' AND "timestamp" <= {AS_OF} GROUP BY 1, 2
+),
+b AS (
+  SELECT exit_plate AS license_plate, date_trunc('second', exit_time) AS exit_time, count(*) AS receipts,
+         sum(CAST(final_blocks AS BIGINT) * 10000) AS billed, count(*) FILTER (WHERE exit_plate <> license_plate) AS other_vehicle
+  FROM receipts GROUP BY 1, 2
+)
+SELECT license_plate, exit_time, coalesce(exits, 0) AS exits, CAST(coalesce(charged, 0) AS BIGINT) AS charged,
+       coalesce(receipts, 0) AS receipts, CAST(coalesce(billed, 0) AS BIGINT) AS billed, coalesce(other_vehicle, 0) AS other_vehicle,
+       CAST(coalesce(billed, 0) - coalesce(charged, 0) AS BIGINT) AS difference
+FROM a FULL JOIN b USING (license_plate, exit_time)
+"""
+
+_FORM = "upper(rtrim(translate(license_plate, '-–', ''), ' '))"
+_EXIT_SUMS = """SELECT {form} AS plate_form, count(*) AS exits, sum(CAST(parked_blocks AS BIGINT) * 10000) AS charged
+  FROM ({bills}) WHERE action = 'vehicle_exiting' GROUP BY 1"""
+MERGED_PLATE_BILLS = f"""WITH {_DECODED},
+p AS (SELECT {_FORM} AS plate_form, count(DISTINCT license_plate) AS plates FROM valid GROUP BY 1),
+a AS ({_EXIT_SUMS.format(form=_FORM, bills=f"WITH {_LIFECYCLE} SELECT * FROM lifecycle")}),
+b AS ({_EXIT_SUMS.format(form="license_plate", bills="WITH " + _LIFECYCLE.replace(
+    "license_plate, location, status_code, \"timestamp\", arrival_time", f"{_FORM} AS license_plate, location, status_code, \"timestamp\", arrival_time",
+    1) + " SELECT * FROM lifecycle")})
+SELECT plate_form, plates, coalesce(a.exits, 0) AS exits, CAST(coalesce(a.charged, 0) AS BIGINT) AS charged,
+       coalesce(b.exits, 0) AS merged_exits, CAST(coalesce(b.charged, 0) AS BIGINT) AS merged_charged,
+       CAST(coalesce(b.charged, 0) - coalesce(a.charged, 0) AS BIGINT) AS difference
+FROM p LEFT JOIN a USING (plate_form) LEFT JOIN b USING (plate_form)
+"""
+
+_LIVE_LIFECYCLE = _LIFECYCLE.replace("seq AS (", _KEPT, 1).replace("  FROM valid\n),\npre AS (", "  FROM valid_kept\n),\npre AS (", 1)
+LATE_BILL_CORRECTIONS = f"""WITH
+a AS (WITH {_LIVE_LIFECYCLE} SELECT * FROM lifecycle WHERE action = 'vehicle_exiting'),
+b AS (WITH {_LIFECYCLE} SELECT * FROM lifecycle WHERE action = 'vehicle_exiting'),
+bills AS (
+  SELECT "partition", "offset", coalesce(a.license_plate, b.license_plate) AS license_plate,
+         coalesce(a."timestamp", b."timestamp") AS exit_time, coalesce(a.location, b.location) AS location,
+         CAST(a.parked_blocks AS BIGINT) * 10000 AS live_cost, CAST(b.parked_blocks AS BIGINT) * 10000 AS final_cost
+  FROM a FULL JOIN b USING ("partition", "offset")
+)
+SELECT "partition", "offset", license_plate, exit_time, location,
+       CASE WHEN live_cost IS NULL THEN 'missed' WHEN final_cost IS NULL THEN 'withdrawn' ELSE 'changed' END AS correction,
+       live_cost, final_cost, coalesce(final_cost, 0) - coalesce(live_cost, 0) AS difference
+FROM bills WHERE live_cost IS DISTINCT FROM final_cost
+"""
+
+PARKING_HISTORY_EXPORT = f"""SELECT CAST(exited_at + INTERVAL 7 HOUR AS DATE) AS exit_date, license_plate, visit_no,
+       strftime(entered_at + INTERVAL 7 HOUR, '%Y-%m-%d %H:%M:%S') AS entered_at,
+       strftime(first_parked_at + INTERVAL 7 HOUR, '%Y-%m-%d %H:%M:%S') AS first_parked_at,
+       strftime(exited_at + INTERVAL 7 HOUR, '%Y-%m-%d %H:%M:%S') AS exited_at, exit_location, blocks, cost
+FROM ({VISIT_SUMMARIES}) WHERE exited_at IS NOT NULL
+"""
+
 ORACLE_SQL = {
+    "slot_utilisation": SLOT_UTILISATION,
+    "board_drift": BOARD_DRIFT,
+    "exit_billing_audit": EXIT_BILLING_AUDIT,
+    "merged_plate_bills": MERGED_PLATE_BILLS,
+    "late_bill_corrections": LATE_BILL_CORRECTIONS,
+    "parking_history_export": PARKING_HISTORY_EXPORT,
     "lot_statistics": LOT_STATISTICS,
     "stale_vehicle_state": STALE_VEHICLE_STATE,
     "full_lot_alerts": FULL_LOT_ALERTS,

@@ -10,7 +10,7 @@ other rows at the same time, then ``offset``, then ``partition``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.config import TIMER_EVENT, VEHICLE_EVENT
@@ -26,6 +26,11 @@ MISSING_TEXT = ("None", "nan", "NaN")
 TEXT_FIELDS = ("license_plate", "location", "status", "action", "event_type")
 
 
+def known_text(text: Column) -> Column:
+    """Text with the producers' words for a missing value, and null, as empty text."""
+    return F.when(text.isNull() | text.isin(*MISSING_TEXT), F.lit("")).otherwise(text)
+
+
 def conformed_rows(envelope: DataFrame) -> DataFrame:
     """Decoded result rows plus ``raw_timestamp`` and ``message_time``.
 
@@ -36,8 +41,7 @@ def conformed_rows(envelope: DataFrame) -> DataFrame:
     messages = envelope.select("partition", "offset", F.col("timestamp").alias("message_time"), "value")
     parsed = (with_json_object(messages, utf8_text(F.col("value")), RESULT_FIELDS_SCHEMA, "f")
               .filter(F.col("f").isNotNull()))
-    texts = [F.when(F.col(f"f.{c}").isNull() | F.col(f"f.{c}").isin(*MISSING_TEXT), F.lit(""))
-             .otherwise(F.col(f"f.{c}")).alias(c) for c in TEXT_FIELDS]
+    texts = [known_text(F.col(f"f.{c}")).alias(c) for c in TEXT_FIELDS]
     minutes = F.coalesce(F.col("f.parked_duration_minutes"), F.lit(0.0))
     return parsed.select(
         "partition", "offset",

@@ -1,9 +1,11 @@
 """Similarity join of documents on word shingles, bounded by counts of hashed groups.
 
-Shingles are hashed into groups. Two sets that are similar enough differ in fewer
-shingles than there are groups, so at least one group holds the same shingles in both:
-a digest per group is an exact index key and loses no pair. Each document is also a point
-of group counts. The sum of the smaller coordinates of two points bounds their overlap from
+All shingles have one global order: those in sparsely filled ranges of hashes first. If two sets are similar enough,
+so much of them is common that the first few shingles of each, by that order, already share one. Only these
+are index keys, and no pair is lost. A document that differs from a large family of copies has enough shingles of its own
+to fill its keys, so it is not compared with the family.
+
+Each document is also a point of group counts. The sum of the smaller coordinates of two points bounds their overlap from
 above and discards most false candidates, first on few coordinates, then on many; the rest are
 verified on whole sets.
 
@@ -14,8 +16,6 @@ further, so a large group of near copies costs about one comparison per copy and
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,22 +27,12 @@ from lotwise.session import ship_package
 
 AXES = 128
 COARSE = 32
+RANGES = 1 << 19
 
 
-@cache
-def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Size classes: ``(smallest size, most differing shingles, groups)``.
-
-    Similar sets lie in the same or in neighbouring classes. The differences are those of a pair
-    whose smaller set is in the class.
-    """
-    low = [1, 2]
-    while low[-1] < 1 << 40:
-        low.append(max(low[-1] + 1, 100 * (low[-1] - 1) // percent + 1))
-    low = np.array(low)
-    union = 100 * (low[1:] - 1) // percent
-    differ = union * (100 - percent) // 100
-    return low[:-1], differ, differ + 2 + differ // 32
+def _range(h: np.ndarray) -> np.ndarray:
+    """The range of hashes that each hash lies in."""
+    return (h >> np.uint64(64 - RANGES.bit_length() + 1)).astype(np.int64)
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +53,24 @@ def _digests(at: np.ndarray, h: np.ndarray, n: int) -> np.ndarray:
     return mix(mix(high) + low * STEP)
 
 
-def _points(width: int, percent: int):
-    smallest, differ, groups = _bands(percent)
+def _filled(docs: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all documents lie in each range of hashes; the table has a fixed size."""
+
+    def count(batches):
+        total = np.zeros(RANGES, np.int64)
+        for _, data, offsets in text_slices(batches):
+            total += np.bincount(_range(_sets(data, offsets, width)[1]), minlength=RANGES)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["range", "n"])
+
+    sums = docs.select("doc_id", "text").mapInArrow(count, "range long, n long").groupBy("range").agg(F.sum("n").alias("n")).toArrow()
+    filled = np.zeros(RANGES, np.int64)
+    filled[sums["range"].to_numpy()] = sums["n"].to_numpy()
+    return filled
+
+
+def _points(width: int, percent: int, filled: np.ndarray):
+    """Per document: set size, digests, index keys in their global order, and counts of groups."""
 
     def index(batches):
         for ids, data, offsets in text_slices(batches):
@@ -72,27 +78,12 @@ def _points(width: int, percent: int):
             doc, h = _sets(data, offsets, width)
             size = np.bincount(doc, minlength=n)
             counts = np.bincount(doc * AXES + (h % np.uint64(AXES)).astype(np.int64), minlength=n * AXES)
-            owner, keys = [], []
-            for back in (0, 1):
-                band = np.searchsorted(smallest, size, "right") - 1 - back
-                used = np.where((band >= 0) & (differ[band] > 0), groups[band], 0)
-                first = np.cumsum(used) - used
-                held = used[doc] > 0
-                d, x = doc[held], mix(h[held] ^ STEP)
-                at = first[d] + (x % used[d].astype(np.uint64)).astype(np.int64)
-                total = int(used.sum())
-                who = np.repeat(np.arange(n), used)
-                filled = np.bincount(at, minlength=total) > 0
-                empty = np.bincount(who[~filled], minlength=n)
-                # Empty groups are keys only where all groups that two sets share may be empty.
-                keep = filled | (empty >= used - differ[band])[who]
-                place = (np.arange(total) - first[who]).astype(np.uint64) + (band[who].astype(np.uint64) << np.uint64(40))
-                owner.append(who[keep])
-                keys.append(mix(_digests(at, x, total) + mix(place + STEP))[keep])
-            owner, keys = np.concatenate(owner), np.concatenate(keys)
-            order = np.argsort(owner, kind="stable")
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[order], np.arange(n + 1)).astype(np.int32)),
-                                             pa.array(keys[order].view(np.int64)))
+            order = np.lexsort((h, filled[_range(h)], doc))
+            rank = np.arange(len(h)) - (np.cumsum(size) - size)[doc]
+            # A similar set holds this share of the document's shingles, so it cannot miss one more than the others.
+            first = rank <= (size - -(-percent * size // 100))[doc]
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[first], np.arange(n + 1)).astype(np.int32)),
+                                             pa.array(h[order][first].view(np.int64)))
             coarse = counts.reshape(n, AXES // COARSE, COARSE).sum(1).ravel()
             points = [pa.ListArray.from_arrays(pa.array(np.arange(0, len(c) + 1, len(c) // n, np.int32)), pa.array(c.astype(np.int32)))
                       for c in (counts, coarse)]
@@ -144,16 +135,20 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ship_package(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
     points = saved(docs.select("doc_id", "text").mapInArrow(
-        _points(width, percent), f"doc_id {kind}, n_shingles long, digest long, check long, keys array<long>, counts array<int>, coarse array<int>"))
+        _points(width, percent, _filled(docs, width)), f"doc_id {kind}, n_shingles long, digest long, check long, keys array<long>, counts array<int>, coarse array<int>"))
     equal = saved(points.where("n_shingles > 0").groupBy("digest", "check").agg(F.min("doc_id").alias("first"),
                                                                                F.count("*").alias("n")).where("n > 1"))
     copies = saved(points.select("doc_id", "digest", "check").join(equal, ["digest", "check"])
                    .where("doc_id <> first").select("doc_id", "first"))
     single = points.join(copies, "doc_id", "left_anti")
-    keys = single.select("doc_id", F.explode("keys").alias("key"))
-    shared = saved(keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-                   .where("pivot < last").select("key", "pivot"))
-    members = saved(keys.join(shared, "key"))
+    keys = single.select("doc_id", "n_shingles", F.posexplode("keys").alias("rank", "key"))
+    shared = saved(keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("n_shingles").alias("least"))
+                   .where("low < high").select("key", "least"))
+    # The first key that a similar pair shares has its whole overlap behind it, which even the smallest partner needs.
+    members = saved(keys.join(shared, "key").where(f"(n_shingles - rank) * {100 + percent} >= {percent} * (n_shingles + least)")
+                    .select("key", "doc_id"))
+    pivots = members.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
+    members = saved(members.join(pivots.select("key", "pivot"), "key"))
     counts = saved(single.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "counts", "coarse"))
 
     def bounded(pairs: DataFrame) -> DataFrame:

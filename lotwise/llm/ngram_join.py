@@ -28,6 +28,7 @@ from lotwise.session import ship_package
 AXES = 128
 COARSE = 32
 RANGES = 1 << 19
+SLICE = 1 << 20  # bytes of text whose shingles a task holds at once
 
 
 def _range(h: np.ndarray) -> np.ndarray:
@@ -58,7 +59,7 @@ def _filled(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(RANGES, np.int64)
-        for _, data, offsets in text_slices(batches):
+        for _, data, offsets in text_slices(batches, SLICE):
             total += np.bincount(_range(_sets(data, offsets, width)[1]), minlength=RANGES)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["range", "n"])
@@ -73,7 +74,7 @@ def _points(width: int, percent: int, filled: np.ndarray):
     """Per document: set size, digests, index keys in their global order, and counts of groups."""
 
     def index(batches):
-        for ids, data, offsets in text_slices(batches):
+        for ids, data, offsets in text_slices(batches, SLICE):
             n = len(ids)
             doc, h = _sets(data, offsets, width)
             size = np.bincount(doc, minlength=n)
@@ -96,7 +97,7 @@ def _points(width: int, percent: int, filled: np.ndarray):
 
 def _shingle_sets(width: int):
     def collect(batches):
-        for ids, data, offsets in text_slices(batches):
+        for ids, data, offsets in text_slices(batches, SLICE):
             doc, h = _sets(data, offsets, width)
             at = np.searchsorted(doc, np.arange(len(ids) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(at), pa.array(h.view(np.int64)))],

@@ -85,8 +85,9 @@ def _whole(batches):
         words = Words(data, offsets)
         h = words.hashes()
         some = np.flatnonzero(words.counts)
-        low, high = words.first[:-1][some], words.first[1:][some] - 1
-        names = (pa.array(r(low, high).view(np.int64)) for r in (_Ranges(h), _Ranges(mix(h + STEP))))
+        low = words.first[:-1][some]
+        place = (np.arange(len(h)) - words.first[words.documents()] + 1).astype(np.uint64) * STEP
+        names = [pa.array((np.add.reduceat(mix(x + place), low) if len(low) else h).view(np.int64)) for x in (h, mix(h + STEP))]
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(some)), *names, pa.array(words.counts[some])],
                                          ["doc", "name", "check", "n"])
 

@@ -78,7 +78,9 @@ class Words:
         at = np.cumsum(length) - length
         if fold not in self._sums:
             place = np.arange(len(self._solid)) - np.repeat(at, length)
-            values = (_FOLDED if fold else _RANDOM)[self.data[self._solid]] * powers(int(length.max()))[place]
+            # A factor of its own for each place: with powers of one base, some patterns of letters cancel out.
+            factors = mix(np.arange(1, int(length.max()) + 1, dtype=np.uint64) * STEP) | np.uint64(1)
+            values = (_FOLDED if fold else _RANDOM)[self.data[self._solid]] * factors[place]
             self._sums[fold] = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
         if prefix:
             length = np.minimum(length, prefix)

@@ -243,3 +243,16 @@ def test_classifiers_take_odd_rows(spark, docs, no_docs):
         rows = scores(docs, labels).collect()
         assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
         assert scores(docs, labels.limit(0)).count() == docs.count() and scores(no_docs, labels).count() == 0
+
+
+def test_patterned_words_and_texts_stay_apart(spark):
+    # Made up: the two patterns cancel out in hashes built from powers of one number.
+    signs = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join("ab"[s ^ flip] for s in signs[:1024]) for flip in (0, 1)]
+    texts = [" ".join(str(i) if i != 6 else word for i in range(13)) for word in words]
+    texts += [" ".join(("one", "two")[s ^ flip] for s in signs) for flip in (0, 1)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(rows.where("doc_id < 2")).collect()}
+    assert cut == {0: 0, 1: 0}
+    found = ngram_join.similar_groups(rows, width=13, percent=100).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id < 2} == {0: 0, 1: 1}

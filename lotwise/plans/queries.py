@@ -277,12 +277,6 @@ def batch_latest_lifecycle(spark, d):
     return lc.vehicle_lifecycle(newest.select(*ev.VALID_COLUMNS), hot=lc.hot_plates(env))
 
 
-def live_clock_ticks(spark, d, as_of: str = PERIOD_END, run_seconds: int = 3600):
-    """Processing-clock ticks for the vehicles parked at ``as_of``, over one hour of wall clock."""
-    state = vehicle_state(spark, d, as_of)
-    return ticks.wall_clock_ticks(state, run_start=as_of, run_seconds=run_seconds, every=TICK_SECONDS)
-
-
 # ---------------------------------------------------------------- audits
 
 def recorded_results(spark: SparkSession, d: str) -> DataFrame:

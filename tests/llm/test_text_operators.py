@@ -256,3 +256,10 @@ def test_patterned_words_and_texts_stay_apart(spark):
     assert cut == {0: 0, 1: 0}
     found = ngram_join.similar_groups(rows, width=13, percent=100).collect()
     assert {r.doc_id: r.component_id for r in found if r.doc_id < 2} == {0: 0, 1: 1}
+
+
+@pytest.mark.parametrize("page", ["<body class='single no-sidebar'><article><p>Text</p></article></body>",
+                                  "<article class='post comments-open'><p>Text</p></article>",
+                                  "<main class='with-footer'><p>Text</p><article class='comment'><p>Made-up reply</p></article></main>"])
+def test_articles_are_kept_whatever_their_page_is_called(page):
+    assert [text for *_, text in wrappers.Page(page).blocks] == ["Text"]

@@ -68,3 +68,40 @@ def run_lifecycle(events, block_seconds=600, price=10000):
                     "parked_duration_minutes": minutes, "parked_blocks": b, "total_cost": b * price,
                 })
     return out
+
+
+def ended_visits(events, idle=86400, lag=43200):
+    """events: dicts as above plus ``arrival`` (epoch seconds).  Returns the visits, each ended by its exit or by ``idle``:
+    ``(partition, offset, plate, opened, last_seen, ended_at, ended, location, blocks, cost)``."""
+    by_plate, out = defaultdict(list), set()
+    for e in {(e["partition"], e["offset"]): e for e in events}.values():
+        by_plate[e["license_plate"]].append(e)
+    for plate, evs in by_plate.items():
+        newest, counted = float("-inf"), []
+        for e in sorted(evs, key=lambda e: (e["arrival"], e["partition"], e["offset"])):
+            if e["event_time"] >= newest and e["arrival"] <= e["event_time"] + lag:
+                counted.append(e)
+            newest = max(newest, e["event_time"])
+        counted.sort(key=lambda e: (e["event_time"], e["offset"], e["partition"]))
+        visit: list = []
+        for e in counted:
+            rows = run_lifecycle(visit + [e])
+            last = run_lifecycle(visit)[-1] if visit else None
+            if last and e["event_time"] >= last["timestamp_unix"] + idle:
+                out.add(_visit(plate, run_lifecycle(visit), last["timestamp_unix"] + idle, "expired"))
+                visit, rows = [], run_lifecycle([e])
+            if len(rows) > len(visit):
+                visit = visit + [e]
+                if rows[-1]["action"] == "vehicle_exiting":
+                    out.add(_visit(plate, rows, e["event_time"], "exited"))
+                    visit = []
+        if visit:
+            rows = run_lifecycle(visit)
+            out.add(_visit(plate, rows, rows[-1]["timestamp_unix"] + idle, "expired"))
+    return out
+
+
+def _visit(plate, rows, at, how):
+    a, z = rows[0], rows[-1]
+    return (a["partition"], a["offset"], plate, a["timestamp_unix"], z["timestamp_unix"], at, how, z["location"],
+            z["parked_blocks"], z["total_cost"])

@@ -19,9 +19,10 @@ EVENT_VALUE_FIELDS = ["timestamp", "timestamp_unix", "license_plate", "location"
 def event_messages_from_feed(feed_events: DataFrame, *, partitions: int = 3) -> DataFrame:
     """``key``/``value`` messages for valid feed events, ordered per plate.
 
-    ``topic_partition`` is the partition the key maps to; rows are
-    clustered by it and sorted by (event_time, source_file, line_no) within
-    each Spark partition, which is the order a single writer sends them in.
+    ``topic_partition`` is the partition the key maps to.  Only a plate's own
+    messages must stay in order, so rows are clustered by plate and sorted by
+    (event_time, source_file, line_no) within each Spark partition: as many
+    tasks write as there are shuffle partitions, whatever the topic has.
     """
     value = F.to_json(F.struct(*[F.col(c) for c in EVENT_VALUE_FIELDS]), {"ignoreNullFields": "false"})
     key = F.encode(F.col("license_plate"), "UTF-8")
@@ -29,16 +30,15 @@ def event_messages_from_feed(feed_events: DataFrame, *, partitions: int = 3) ->
         key.alias("key"), F.encode(value, "UTF-8").alias("value"),
         F.pmod(F.xxhash64(F.col("license_plate")), F.lit(partitions)).cast("int").alias("topic_partition"),
         "event_time", "source_file", "line_no")
-    return msgs.repartition(partitions, "topic_partition").sortWithinPartitions("event_time", "source_file",
-                                                                                 "line_no")
+    return msgs.repartition("key").sortWithinPartitions("event_time", "source_file", "line_no")
 
 
 def land_messages(messages: DataFrame, path: str, *, topic: str, mode: str = "append", batch_id: int = 0) -> None:
     """Write messages as landed topic files (the envelope columns) under ``path``.
 
-    A topic partition's rows sit in one Spark partition in send order, so an
-    id that grows within each Spark partition is a valid offset; the batch id
-    in the high bits keeps later batches after earlier ones.
+    A plate's rows sit in one Spark partition in send order, so an id that
+    grows within each Spark partition is an offset that keeps this order; the
+    batch id in the high bits keeps later batches after earlier ones.
     """
     offset = F.lit(batch_id).cast("long") * F.lit(1 << 42) + F.monotonically_increasing_id()
     landed = messages.select(

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from lotwise.config import DEFAULT_TARIFF, Tariff
 from lotwise.operators.events import valid_events
 from lotwise.session import ship_package, use_rocksdb_state
-from lotwise.streaming.lifecycle_stream import VEHICLE_STATE_SCHEMA, PlateLifecycle
+from lotwise.streaming.lifecycle_stream import VEHICLE_STATE_SCHEMA, WAITING_SCHEMA, Event, PlateLifecycle
 
 VISIT_SCHEMA = StructType([
     StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("license_plate", StringType()),
@@ -29,12 +29,6 @@ VISIT_SCHEMA = StructType([
     StructField("blocks", IntegerType()), StructField("cost", LongType()),
 ])
 
-WAITING_SCHEMA = StructType([
-    StructField("arrival_us", LongType()), StructField("partition", IntegerType()), StructField("offset", LongType()),
-    StructField("t", LongType()), StructField("location", StringType()), StructField("status_code", StringType()),
-])
-Event = namedtuple("Event", WAITING_SCHEMA.fieldNames())
-
 # The open visit: its first lifecycle row, and place and charge of its latest.
 OPEN_SCHEMA = StructType([
     StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("opened", LongType()),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from conftest import BASE
 from lotwise.sources.topics import read_topic_files
 from lotwise.streaming.lifecycle_stream import decode_result_messages, restored_vehicles, start_lifecycle_job
+from lotwise.streaming.publish import event_messages_from_feed, land_messages
 from lotwise.streaming.visit_stream import start_visit_job
-from sequential_model import ended_visits
+from sequential_model import ended_visits, run_lifecycle
 
 DAY = 86400
 SINCE, UNTIL = "2024-01-01 00:00:00", "2024-01-06 00:00:00"
@@ -81,3 +82,41 @@ def test_a_job_without_its_checkpoint_goes_on_from_stored_messages(spark):
     expected = [tuple(r) for r in results["whole"].collect() if (r.s >= at if r.kind == "tick" else r.offset in after)]
     assert sorted(map(tuple, results["recovered"].collect())) == sorted(expected)
     assert {r[2] for r in expected} == {"event", "tick"}
+
+
+def test_events_of_one_second_apply_in_offset_order_across_batches(spark):
+    # An exit and an entry in the same second, the later offset first: together they close one visit and open another.
+    rows = [("PARKED", 0, 0), ("ENTERING", 600, 2), ("EXITING", 600, 1), ("PARKED", 900, 3), ("MOVING", 960, 5), ("PARKED", 960, 4)]
+    events = [{"partition": 0, "offset": o, "event_time": BASE + t, "arrival": BASE + 1000 + i, "license_plate": "29A-1",
+               "location": "A1", "status_code": status} for i, (status, t, o) in enumerate(rows)]
+    root = tempfile.mkdtemp(prefix="ties-test-")
+    _run(spark, root, events, [1, 2, 3, 5], lambda stream: start_lifecycle_job(
+        stream, checkpoint=f"{root}/checkpoint", sink_path=f"{root}/sink", since=SINCE, until=UNTIL, available_now=True,
+        hold_newest=True))
+    found = {r.offset: r.action for r in decode_result_messages(spark.read.parquet(f"{root}/sink")).where("kind = 'event'").collect()}
+    assert found == {r["offset"]: r["action"] for r in run_lifecycle(events)}
+    assert found[1] == "vehicle_exiting" and found[2] == "vehicle_entered" and found[5] == "vehicle_moving"
+
+
+@pytest.fixture
+def unmerged(spark):
+    """Keep shuffle partitions apart, however few rows they hold."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_feed_messages_have_many_writers_and_keep_each_plates_order(spark, unmerged):
+    rows = spark.range(600).selectExpr(
+        "concat('29A-', id % 50) AS license_plate", "'A1' AS location", "'PARKED' AS status_code", "'' AS timestamp",
+        "600 - id AS timestamp_unix", "timestamp_seconds(600 - id) AS event_time", "'feed' AS source_file", "id AS line_no")
+    path = tempfile.mkdtemp(prefix="publish-test-") + "/topic"
+    messages = event_messages_from_feed(rows, partitions=1)
+    assert messages.select(F.spark_partition_id()).distinct().count() > 1
+    land_messages(messages, path, topic="parking-events")
+    landed = spark.read.parquet(path).selectExpr(
+        "CAST(key AS string) AS k", "partition", "offset", "CAST(get_json_object(CAST(value AS string), '$.timestamp_unix') AS int) AS t")
+    plates: dict = {}
+    for r in landed.orderBy("offset").collect():
+        plates.setdefault((r.k, r.partition), []).append(r.t)
+    assert len(plates) == 50 and all(len(t) == 12 and t == sorted(t) for t in plates.values())

@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.tables import across, components, saved
-from lotwise.llm.words import STEP, Words, mix, shingles, text_slices
+from lotwise.llm.words import SLICE, STEP, Words, mix, shingles, text_slices
 from lotwise.session import ship_package
 
 AXES = 128
 COARSE = 32
 RANGES = 1 << 19
-SLICE = 1 << 20  # bytes of text whose shingles a task holds at once
 
 
 def _range(h: np.ndarray) -> np.ndarray:

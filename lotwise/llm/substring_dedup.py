@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from lotwise.llm.tables import saved
-from lotwise.llm.words import STEP, Words, mix, powers, text_slices
+from lotwise.llm.words import SLICE, STEP, Words, mix, powers, text_slices
 from lotwise.session import ship_package
 
 WINDOW = 13
@@ -81,7 +81,7 @@ def _windows(words: Words, hashes: np.ndarray, ranges: _Ranges, width: int) -> t
 
 
 def _whole(batches):
-    for ids, data, offsets in text_slices(batches):
+    for ids, data, offsets in text_slices(batches, SLICE):
         words = Words(data, offsets)
         h = words.hashes()
         some = np.flatnonzero(words.counts)
@@ -94,7 +94,7 @@ def _whole(batches):
 
 def _anchors(width: int):
     def emit(batches):
-        for ids, data, offsets in text_slices(batches):
+        for ids, data, offsets in text_slices(batches, SLICE):
             words = Words(data, offsets)
             h = words.hashes()
             at, anchor = _windows(words, h, _Ranges(h), width)
@@ -111,7 +111,7 @@ def _candidates(width: int):
     def emit(batches):
         for batch in batches:
             at_row = 0
-            for ids, data, offsets in text_slices([batch]):
+            for ids, data, offsets in text_slices([batch], SLICE):
                 shared = batch.column(2).slice(at_row, len(ids))
                 at_row += len(ids)
                 words = Words(data, offsets)

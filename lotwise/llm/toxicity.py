@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.tables import saved
-from lotwise.llm.words import Words, text_slices
+from lotwise.llm.words import SLICE, Words, text_slices
 from lotwise.session import ship_package
 
 PREFIXES = (4, 5, 6, 7, 9)
@@ -41,7 +41,7 @@ def _term_counts(batches):
     totals = np.zeros((2, BUCKETS), np.int64)
     everything = np.arange(BUCKETS)
     for batch in batches:
-        for labels, data, offsets in text_slices([batch.select([1, 0])]):
+        for labels, data, offsets in text_slices([batch.select([1, 0])], SLICE):
             doc, term = _terms(Words(data, offsets), everything)
             toxic = labels.to_numpy()[doc]
             for y in (0, 1):
@@ -117,7 +117,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, te
 
     def hits(batches):
         for batch in batches:
-            for label, data, offsets in text_slices([batch.select([1, 0])]):
+            for label, data, offsets in text_slices([batch.select([1, 0])], SLICE):
                 doc, term = _terms(Words(data, offsets), index)
                 at = np.searchsorted(doc, np.arange(len(label) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -145,7 +145,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
         return docs.select("doc_id", F.lit(0.0).alias("score"))
 
     def score(batches):
-        for ids, data, offsets in text_slices(batches):
+        for ids, data, offsets in text_slices(batches, SLICE):
             doc, term = _terms(Words(data, offsets), model.index)
             yield pa.RecordBatch.from_arrays([ids, pa.array(model.scores(doc, term, len(ids)))], ["doc_id", "score"])
 

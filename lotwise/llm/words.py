@@ -14,6 +14,7 @@ _RANDOM = np.random.default_rng(20250301).integers(0, 2**63, 256, dtype=np.uint6
 _FOLDED = _RANDOM.copy()
 _FOLDED[65:91] = _RANDOM[97:123]
 STEP = np.uint64(0x9E3779B97F4A7C15)
+SLICE = 1 << 20  # bytes of text whose words a task hashes at once: the arrays take about 40 times as much
 
 
 def powers(n: int, base: np.uint64 = np.uint64(0xD1342543DE82EF95)) -> np.ndarray:

@@ -4,10 +4,12 @@ A vehicle without news for a day has left: its visit ends then, and its next ent
 visits however the feed is cut into batches, an event waits until the watermark shows that no countable event of its
 second can still arrive. Messages count when they are sent at most ``lag`` after the event. The timer that settles
 waiting events also ends idle visits, with no new event of the plate, and a plate without either keeps no state.
+Plates share stored values and timers by groups, as in :mod:`lotwise.streaming.lifecycle_stream`.
 """
 
 from __future__ import annotations
 
+import json
 from collections import namedtuple
 from collections.abc import Iterator
 
@@ -20,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from lotwise.config import DEFAULT_TARIFF, Tariff
 from lotwise.operators.events import valid_events
 from lotwise.session import ship_package, use_rocksdb_state
-from lotwise.streaming.lifecycle_stream import VEHICLE_STATE_SCHEMA, WAITING_SCHEMA, Event, PlateLifecycle
+from lotwise.streaming.lifecycle_stream import GROUP_SCHEMA, NO_STATE, WAITING_SCHEMA, STEP_SCHEMA, Event, PlateLifecycle, by_plate, plate_group
 
 VISIT_SCHEMA = StructType([
     StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("license_plate", StringType()),
@@ -30,12 +32,7 @@ VISIT_SCHEMA = StructType([
 ])
 
 # The open visit: its first lifecycle row, and place and charge of its latest.
-OPEN_SCHEMA = StructType([
-    StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("opened", LongType()),
-    StructField("seen", LongType()), StructField("location", StringType()), StructField("blocks", IntegerType()),
-    StructField("cost", LongType()),
-])
-Open = namedtuple("Open", OPEN_SCHEMA.fieldNames())
+Open = namedtuple("Open", ["partition", "offset", "opened", "seen", "location", "blocks", "cost"])
 
 
 class VisitLifecycle(PlateLifecycle):
@@ -47,9 +44,8 @@ class VisitLifecycle(PlateLifecycle):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.vehicle = handle.getValueState("vehicle", VEHICLE_STATE_SCHEMA)
-        self.visit = handle.getValueState("visit", OPEN_SCHEMA)
-        self.waiting = handle.getListState("waiting", WAITING_SCHEMA)
+        self.group = handle.getValueState("group", GROUP_SCHEMA)
+        self.waiting = handle.getListState("waiting", StructType([StructField("license_plate", StringType()), *WAITING_SCHEMA]))
 
     def _settled_ms(self, t: int) -> int:
         """The watermark from which on no countable event of second ``t`` can arrive."""
@@ -64,60 +60,68 @@ class VisitLifecycle(PlateLifecycle):
             self.handle.registerTimer(at)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        watermark, first = timerValues.getCurrentWatermarkInMs(), None
-        for part in rows:
-            # What is settled is final: copies of its messages must not count again.
-            events = [Event(*r) for r in part[list(Event._fields)].itertuples(index=False, name=None)]
-            events = [e for e in events if self._settled_ms(e.t) > watermark]
-            if events:
-                self.waiting.appendList([tuple(e) for e in events])
-                first = min([e.t for e in events] + [first] * (first is not None))
-        if first is not None:
-            self._wake(first)
+        watermark = timerValues.getCurrentWatermarkInMs()
+        # What is settled is final: copies of its messages must not count again.
+        events = [(plate, *e) for plate, batch in by_plate(rows).items() for e in batch if self._settled_ms(e.t) > watermark]
+        if events:
+            self.waiting.appendList(events)
+            self._wake(min(Event(*e).t for _, *e in events))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         watermark = timerValues.getCurrentWatermarkInMs()
-        waiting = {(e.partition, e.offset): e for e in (Event(*r) for r in self.waiting.get())}
+        open_visits, _ = self._load_group()
+        waiting: dict[str, set[Event]] = {plate: set() for plate in open_visits}
+        for plate, *event in self.waiting.get():
+            waiting.setdefault(plate, set()).add(Event(*event))
+        ended: list = []
+        later: list = []
+        for plate, events in waiting.items():
+            s, visit = open_visits.pop(plate, ({}, None))
+            s, visit, rest = self._settle(plate, NO_STATE | s, visit and Open(*visit), events, watermark, ended)
+            later += [(plate, *e) for e in rest]
+            if visit:
+                open_visits[plate] = ({k: v for k, v in s.items() if v is not None}, visit)
+        self._keep(open_visits, later)
+        yield pd.DataFrame(ended, columns=VISIT_SCHEMA.fieldNames())
+
+    def _settle(self, plate: str, s: dict, visit: Open | None, events: set[Event], watermark: int,
+                ended: list) -> tuple[dict, Open | None, list[Event]]:
+        """Apply a plate's settled events and end its visits; returns its state, open visit and events that still wait."""
         due, later, newest = [], [], None
-        for e in sorted(waiting.values()):  # by arrival: an event older than one before it is stale
+        for e in sorted(events):  # by arrival: an event older than one before it is stale
             if newest is None or e.t >= newest:
                 newest = e.t
                 (due if self._settled_ms(e.t) <= watermark else later).append(e)
-        s = self._load()
-        visit = Open(*self.visit.get()) if self.visit.exists() else None
-        ended: list = []
         for e in sorted(due, key=lambda e: (e.t, e.offset, e.partition)):
             if visit and e.t >= visit.seen + self.idle_s:
-                ended.append(self._ended(key[0], visit, visit.seen + self.idle_s, "expired"))
-                visit, s = None, dict.fromkeys(s)
+                ended.append(self._ended(plate, visit, visit.seen + self.idle_s, "expired"))
+                visit, s = None, dict(NO_STATE)
             rows: list = []
-            if self._apply(key[0], s, e, rows, []):
-                blocks, cost = rows[0][9:11]
+            if self._apply(plate, s, e, rows):
+                blocks = rows[0][STEP_SCHEMA.fieldNames().index("blocks")]
                 first = visit or Open(e.partition, e.offset, e.t, *[None] * 4)
-                visit = first._replace(seen=e.t, location=e.location, blocks=blocks, cost=cost)
+                visit = first._replace(seen=e.t, location=e.location, blocks=blocks, cost=blocks * self.tariff.block_price)
                 if s["status"] is None:
-                    ended.append(self._ended(key[0], visit, e.t, "exited"))
+                    ended.append(self._ended(plate, visit, e.t, "exited"))
                     visit = None
         if visit and self._settled_ms(visit.seen + self.idle_s) <= watermark:
-            ended.append(self._ended(key[0], visit, visit.seen + self.idle_s, "expired"))
+            ended.append(self._ended(plate, visit, visit.seen + self.idle_s, "expired"))
             visit = None
-        self._keep(s, visit, later)
-        yield pd.DataFrame(ended, columns=VISIT_SCHEMA.fieldNames())
+        return s, visit, later
 
-    def _keep(self, s: dict, visit: Open | None, later: list[Event]) -> None:
-        if visit:
-            self._save(s)
-            self.visit.update(tuple(visit))
+    def _keep(self, open_visits: dict, later: list[tuple]) -> None:
+        if open_visits:
+            self.group.update((json.dumps(open_visits), False))
         else:
-            self.vehicle.clear()
-            self.visit.clear()
+            self.group.clear()
         if later:
-            self.waiting.put([tuple(e) for e in later])
+            self.waiting.put(later)
         else:
             self.waiting.clear()
-        if visit or later:
-            self.handle.registerTimer(self._settled_ms(min([e.t for e in later] + ([visit.seen + self.idle_s] if visit else []))))
+        if open_visits or later:
+            self.handle.registerTimer(self._settled_ms(min(
+                [Event(*e).t for _, *e in later] + [Open(*visit).seen + self.idle_s for _, visit in open_visits.values()])))
 
     def _ended(self, plate: str, v: Open, at: int, how: str) -> tuple:
         opened, seen, end = (pd.Timestamp(x, unit="s") for x in (v.opened, v.seen, at))
@@ -137,9 +141,9 @@ def ended_visits_stream(envelope_stream: DataFrame, *, idle: str = "24 hours", l
     # One expression over the watermark's column keeps the test above it: late messages still move the watermark.
     in_time = F.unix_micros("arrival_time") <= F.unix_micros("event_time") + F.lit(lag_s * 1_000_000)
     events = events.filter(F.when(F.col("arrival_time").isNotNull(), in_time).otherwise(F.lit(False))).select(
-        "license_plate", "partition", "offset", "location", "status_code", F.unix_seconds("event_time").alias("t"),
+        plate_group(), "license_plate", "partition", "offset", "location", "status_code", F.unix_seconds("event_time").alias("t"),
         F.unix_micros("arrival_time").alias("arrival_us"))
-    return events.groupBy("license_plate").transformWithStateInPandas(
+    return events.groupBy("plates").transformWithStateInPandas(
         statefulProcessor=VisitLifecycle(idle_s, lag_s, tariff), outputStructType=VISIT_SCHEMA, outputMode="Append",
         timeMode="EventTime")
 

@@ -20,13 +20,13 @@ def _sum(value: Column | str) -> Column:
 
 
 def board_drift(lifecycle: DataFrame, reports: DataFrame, *, hot: DataFrame | None = None, chunk_seconds: int = 3600,
-                tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+                tariff: Tariff = DEFAULT_TARIFF, tasks: int | None = None) -> DataFrame:
     """Per location, the fees reported to the board against the lifecycle's own charge at that time.
 
     ``lifecycle`` holds rows of ``lifecycle_rows``, ``reports`` valid result rows. Each parking report is priced by its
     plate's latest lifecycle row up to then; without one, or after an exit, it is unmatched.
     Both feeds are merged by time, and the latest lifecycle row is carried forward as a running maximum. Reports of a hot
-    plate are spread over many tasks.
+    plate are spread over many tasks. ``tasks`` is that of ``lifecycle_rows``.
     """
     charged = lifecycle.select(
         PLATE, "event_time", F.lit(0).alias("side"), F.struct(
@@ -35,6 +35,8 @@ def board_drift(lifecycle: DataFrame, reports: DataFrame, *, hot: DataFrame | No
                 .select(PLATE, F.col("result_time").alias("event_time"), F.lit(1).alias("side"), "location",
                         F.col("total_cost").alias("reported")))
     rows = with_chunks(charged.unionByName(reported, allowMissingColumns=True), hot, chunk_seconds)
+    if tasks:
+        rows = rows.repartition(tasks, PLATE, "_chunk")
     # Lifecycle rows come before reports of the same instant.
     merged = running_max_before(rows, [PLATE], "_chunk", F.col("row"), "last", order=["event_time", "side"]).where("side = 1")
     seconds = (F.unix_micros("event_time") - F.unix_micros("last.start")) / F.lit(1e6)

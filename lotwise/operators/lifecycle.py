@@ -70,6 +70,14 @@ def hot_plates(envelope: DataFrame, *, fraction: float = 1e-5, min_rows: int = 5
     return counts.filter(F.col("count") >= threshold).select(F.col("key").cast("string").alias(PLATE))
 
 
+def scan_tasks(messages: DataFrame, rows: int = 100_000) -> int:
+    """Into how many tasks a scan of the events in ``messages`` is cut: each sorts about ``rows`` of them, however long the history is.
+
+    The messages are only counted, which reads no column of a landed table.
+    """
+    return max(messages.sparkSession.sparkContext.defaultParallelism, -(-messages.count() // rows))
+
+
 def with_chunks(events: DataFrame, hot: DataFrame | None, chunk_seconds: int) -> DataFrame:
     """Add ``_chunk``: an event-time bucket for hot plates, 0 for every other plate."""
     if hot is None:
@@ -85,7 +93,7 @@ def _later(a: Column, b: Column) -> Column:
 
 
 def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_seconds: int = 3600,
-                   tariff: Tariff = DEFAULT_TARIFF, keep_ignored: bool = False) -> DataFrame:
+                   tariff: Tariff = DEFAULT_TARIFF, keep_ignored: bool = False, tasks: int | None = None) -> DataFrame:
     """Run valid events through the state machine.
 
     Returns one row per acting event (or every event with ``keep_ignored``,
@@ -103,6 +111,8 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
 
     Copies of one message (equal partition and offset) are dropped here, after
     the plate shuffle, so callers need not deduplicate first.
+
+    ``tasks`` (see :func:`scan_tasks`) bounds the memory of a task; without it, Spark merges small shuffle partitions.
     """
     bs = tariff.block_seconds
     st = F.col("status_code")
@@ -113,7 +123,10 @@ def lifecycle_rows(events: DataFrame, *, hot: DataFrame | None = None, chunk_sec
     # Exactly the columns both branches of the scan use, so the per-chunk
     # summary reuses the event shuffle instead of decoding the input again.
     events = events.select(*SCAN_COLUMNS)
-    rows = with_chunks(events, hot, chunk_seconds).withColumn(
+    rows = with_chunks(events, hot, chunk_seconds)
+    if tasks:
+        rows = rows.repartition(tasks, PLATE, "_chunk")
+    rows = rows.withColumn(
         "_o", F.struct(F.col("event_time").alias("t"), "offset", "partition"))
     w = Window.partitionBy(PLATE, "_chunk").orderBy("event_time", "offset", "partition")
     before = w.rowsBetween(Window.unboundedPreceding, -1)

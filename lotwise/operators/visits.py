@@ -36,13 +36,15 @@ def number_within(df: DataFrame, key: str, chunk: str, order: str, name: str) ->
             .withColumn(name, (F.col("_before") + inner).cast("int")).drop("_before"))
 
 
-def visit_summaries(lifecycle: DataFrame) -> DataFrame:
+def visit_summaries(lifecycle: DataFrame, *, tasks: int | None = None) -> DataFrame:
     """One row per visit: entry, first parking, exit, row count and final charge.
 
     A visit is identified by the latest EXITING event before it (``_visit``),
-    which every row of the visit shares.
+    which every row of the visit shares. ``tasks`` is that of ``lifecycle_rows``.
     """
     act = F.col("action")
+    if tasks:
+        lifecycle = lifecycle.repartition(tasks, "license_plate", "_visit")
     visits = lifecycle.groupBy("license_plate", "_visit").agg(
         F.min("_chunk").alias("_vchunk"),
         F.min("_o").alias("_first_o"),
@@ -54,6 +56,8 @@ def visit_summaries(lifecycle: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(act == VEHICLE_PARKED).alias("parking_starts"),
     )
+    if tasks:
+        visits = visits.repartition(tasks, "license_plate", "_vchunk")
     numbered = number_within(visits, "license_plate", "_vchunk", "_first_o", "visit_no")
     return numbered.select(
         "license_plate", "visit_no", "entered_at", "first_parked_at",

@@ -60,7 +60,7 @@ def lifecycle_input(spark: SparkSession, d: str, until: str | None = None,
     valid = ev.valid_events(env, dedupe=False).select(*lc.SCAN_COLUMNS)
     if until is not None:
         valid = valid.filter(F.col("event_time") <= _ts(until))
-    return lc.lifecycle_rows(valid, hot=lc.hot_plates(env), keep_ignored=keep_ignored)
+    return lc.lifecycle_rows(valid, hot=lc.hot_plates(env), keep_ignored=keep_ignored, tasks=lc.scan_tasks(env))
 
 
 def exits(spark: SparkSession, d: str) -> DataFrame:
@@ -206,7 +206,7 @@ def stale_vehicle_state(spark, d, as_of: str = PERIOD_END):
 
 
 def visit_summaries(spark, d):
-    return visits.visit_summaries(lifecycle_input(spark, d))
+    return visits.visit_summaries(lifecycle_input(spark, d), tasks=lc.scan_tasks(event_envelope(spark, d)))
 
 
 def parking_history_export(spark, d, folder: str | None = None):
@@ -285,7 +285,8 @@ def recorded_results(spark: SparkSession, d: str) -> DataFrame:
 
 
 def board_drift(spark, d):
-    return audit.board_drift(lifecycle_input(spark, d), recorded_results(spark, d), hot=lc.hot_plates(event_envelope(spark, d)))
+    env = event_envelope(spark, d)
+    return audit.board_drift(lifecycle_input(spark, d), recorded_results(spark, d), hot=lc.hot_plates(env), tasks=lc.scan_tasks(env))
 
 
 def exit_billing_audit(spark, d, as_of: str = PERIOD_END):
@@ -294,10 +295,10 @@ def exit_billing_audit(spark, d, as_of: str = PERIOD_END):
 
 def merged_plate_bills(spark, d):
     env = event_envelope(spark, d)
-    events, hot = ev.valid_events(env, dedupe=False).select(*lc.SCAN_COLUMNS), lc.hot_plates(env)
+    events, hot, tasks = ev.valid_events(env, dedupe=False).select(*lc.SCAN_COLUMNS), lc.hot_plates(env), lc.scan_tasks(env)
     form = plate_form(F.col(lc.PLATE))
-    merged = lc.lifecycle_rows(events.withColumn(lc.PLATE, form), hot=hot.select(form.alias(lc.PLATE)).distinct())
-    return audit.merged_plate_bills(events, lc.lifecycle_rows(events, hot=hot), merged)
+    merged = lc.lifecycle_rows(events.withColumn(lc.PLATE, form), hot=hot.select(form.alias(lc.PLATE)).distinct(), tasks=tasks)
+    return audit.merged_plate_bills(events, lc.lifecycle_rows(events, hot=hot, tasks=tasks), merged)
 
 
 def late_bill_corrections(spark, d):
@@ -305,7 +306,7 @@ def late_bill_corrections(spark, d):
     hot = lc.hot_plates(env)
     arrived = ev.valid_events(env, with_arrival=True)
     stale = quality.stale_plate_events(arrived, hot=hot).select("partition", "offset")
-    live = lc.lifecycle_rows(arrived.join(stale, ["partition", "offset"], "left_anti"), hot=hot)
+    live = lc.lifecycle_rows(arrived.join(stale, ["partition", "offset"], "left_anti"), hot=hot, tasks=lc.scan_tasks(env))
     return audit.late_bill_corrections(live.where(F.col("action") == VEHICLE_EXITING), exits(spark, d))
 
 

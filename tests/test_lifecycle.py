@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from conftest import BASE, envelope
 from sequential_model import run_lifecycle
 from lotwise.operators.events import valid_events
-from lotwise.operators.lifecycle import lifecycle_rows, LIFECYCLE_COLUMNS, scan_tasks
+from lotwise.operators.lifecycle import hot_plates, lifecycle_rows, LIFECYCLE_COLUMNS, scan_tasks
 
 STATUS = {"E": "ENTERING", "P": "PARKED", "M": "MOVING", "X": "EXITING", "U": "UNKNOWN"}
 SHORT = {"vehicle_entered": "entered", "vehicle_parked": "parked", "parking_updated": "updated",
@@ -106,6 +106,6 @@ def test_a_longer_history_is_scanned_by_more_tasks(spark):
     rows = envelope(spark, [(f"29A-{i}", "PARKED", i, "A1") for i in range(60)])
     tasks = scan_tasks(rows, rows=2)
     assert tasks == 30 and scan_tasks(rows, rows=1) == 60
-    scanned = lifecycle_rows(valid_events(rows, dedupe=False), tasks=tasks)
+    scanned = lifecycle_rows(valid_events(rows, dedupe=False), hot=hot_plates(rows), tasks=tasks)
     # Small shuffle partitions are not merged, so each task sorts its share of the rows only.
     assert scanned.rdd.getNumPartitions() == tasks and scanned.count() == 60

@@ -3,8 +3,9 @@
 Pages of one host share templates. Each page is reduced to a stream of its texts, each named by the elements
 above it. Streams of a host are aligned one after another: texts that agree stay fixed, differing texts of the same
 elements become a varying slot, and what only some pages have becomes optional. The result is a union-free regular
-expression, the host's wrapper. Its fixed texts are template; what pages fill in outside links is the article. Pages
-that name their article with an ``article`` or ``main`` element are taken at their word.
+expression, the host's wrapper. Its fixed texts are template, and what pages fill in is the article. An ``article`` or
+``main`` element counts as a whole, repeated headings included, if the wrapper leaves some text below it open. One that
+says the same on every page is template, unless the page has no other.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ CLOSED_BY_NEXT = {"p": frozenset(["p"]), "li": frozenset(["li"]), "dt": frozense
                   "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]),
                   "option": frozenset(["option"])}
 SPACES = re.compile(r"\s+")
+# The path of an ``article`` or ``main`` element, in a wrapper's token for a text below it that is not fixed.
+OPEN_ARTICLE = r"(?<![^\s(])((?:[^\s/()=#]+/)*?(?:article|main)(?:\.[a-z_]+)?)(?:/[^\s()=#]*)?(?:#|=[0-9a-f])"
 
 
 def _step(tag: str, attributes: list) -> str:
@@ -56,12 +59,15 @@ def _is_noise(tag: str, attributes: list) -> bool:
 
 
 class Page(HTMLParser):
-    """Blocks of text of a page outside noise: ``(path of block elements, inside an article, all in links, text)``."""
+    """Blocks of text of a page outside noise: ``(path of block elements, path of the article, all in links, text)``.
+
+    The article is the outermost ``article`` or ``main`` element around a block; its path is empty without one.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[str, bool, bool, str]] = []
+        self.blocks: list[tuple[str, str, bool, str]] = []
         self.parts: list[str] = []
         self.linked = True
         self.feed(html)
@@ -74,7 +80,9 @@ class Page(HTMLParser):
         linked, self.parts, self.linked = self.linked, [], True
         if text and not any(noise for *_, noise in self.stack):
             path = "/".join(name for _, name, _ in self.stack if name)
-            self.blocks.append((path or "text", any(tag in ("article", "main") for tag, *_ in self.stack), linked, text))
+            named = next((i for i, (tag, *_) in enumerate(self.stack) if tag in ("article", "main")), -1)
+            article = "/".join(name for _, name, _ in self.stack[:named + 1] if name)
+            self.blocks.append((path or "text", article, linked, text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -121,13 +129,21 @@ def fixed_text(path: str, text: str) -> str:
     return f"{path}=={blake2b(text.encode(errors='replace'), digest_size=8).hexdigest()}"
 
 
-def page_stream(blocks: list[tuple[str, bool, bool, str]]) -> list[str]:
-    """The texts of a page outside links and articles, in order, as tokens ``path=digest``."""
-    return fold([fixed_text(path, text).replace("==", "=") for path, inside, linked, text in blocks if not inside and not linked])
+def page_texts(blocks: list[tuple[str, str, bool, str]]) -> list[dict[str, str]]:
+    """The texts of a page that may be its article: all but links outside ``article`` and ``main`` elements."""
+    return [{"slot": fixed_text(path, text), "article": article, "text": text}
+            for path, article, linked, text in blocks if article or not linked]
+
+
+def page_stream(texts: list[dict[str, str]]) -> list[str]:
+    """The texts of a page in order, as tokens ``path=digest``."""
+    return fold([text["slot"].replace("==", "=") for text in texts])
 
 
 def fold(tokens: list[str], longest: int = 4) -> list[str]:
     """Replace groups of up to ``longest`` tokens that repeat at once by one repeated group."""
+    if len(set(_bare(tokens))) == len(tokens):
+        return tokens
     for size in range(1, longest + 1):
         out: list[str] = []
         for token in tokens:
@@ -168,7 +184,9 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
             out += [t.replace("==", "=").replace("=", "==") for t in both]
         else:
             out += _differing(wrapper[a:b], stream[c:d])
-    return fold(out)
+    # Where texts vary, one page's own text is only another of them: a wrapper does not grow with the number of pages.
+    varying = {t.split("#")[0] for t in out if "#" in t}
+    return fold([path + "#*" if "=" in t and "==" not in t and (path := t.split("=")[0]) in varying else t for t in out])
 
 
 def _differing(a: list[str], b: list[str]) -> list[str]:
@@ -190,28 +208,34 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": "\n".join(wrapper)})
 
 
-def host_wrappers(streams: DataFrame, salts: int = 64) -> DataFrame:
+def host_wrappers(streams: DataFrame, most: int = 64) -> DataFrame:
     """One wrapper per host from ``(host, wrapper)`` rows of page streams.
 
-    Equal streams are counted once. A host's streams are aligned in salted parts first, then the parts.
+    Equal streams are counted once. A host's streams are merged in groups of about ``most``, then the groups' wrappers in
+    the same way, until one is left. So no task aligns all pages of a large host.
     """
-    streams = streams.distinct().withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(salts)))
-    parts = streams.groupBy("host", "salt").applyInPandas(_merge, "host string, wrapper string")
-    return parts.groupBy("host").applyInPandas(_merge, "host string, wrapper string")
+    spark = streams.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wrappers, left = saved(streams.distinct()), most + 1
+    while left > most:
+        counts = wrappers.groupBy("host").agg(F.count("*").alias("n"))
+        left = counts.agg(F.max("n")).first()[0] or 0
+        dealt = wrappers.join(counts, "host").select(
+            "host", "wrapper", F.pmod(F.xxhash64("wrapper"), F.ceil(F.col("n") / most)).alias("part"))
+        # Groups are small but slow to align, so Spark must not merge their partitions by size.
+        wrappers = saved(dealt.repartition(tasks, "host", "part").groupBy("host", "part")
+                         .applyInPandas(_merge, "host string, wrapper string"))
+    return wrappers
 
 
 def _parse(batches):
     for batch in batches:
         for at in range(0, len(batch), 200):
             part = batch.slice(at, 200)
-            pages = [Page(html.as_py() or "").blocks for html in part.column(2)]
-            named = [any(inside for _, inside, *_ in page) for page in pages]
-            blocks = [[{"slot": "" if own else fixed_text(path, text), "text": text}
-                       for path, inside, linked, text in page if (inside if own else not linked)]
-                      for page, own in zip(pages, named, strict=True)]
+            pages = [page_texts(Page(html.as_py() or "").blocks) for html in part.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(1), pa.array(["\n".join(page_stream(page)) for page in pages], pa.string()),
-                 pa.array(blocks, pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())])))],
+                 pa.array(pages, pa.list_(pa.struct([("slot", pa.string()), ("article", pa.string()), ("text", pa.string())])))],
                 ["page_id", "url", "wrapper", "blocks"])
 
 
@@ -226,13 +250,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     kind = dict(pages.dtypes)["page_id"]
     parsed = saved(pages.select("page_id", "url", "html").mapInArrow(
-        _parse, f"page_id {kind}, url string, wrapper string, blocks array<struct<slot: string, text: string>>")
+        _parse, f"page_id {kind}, url string, wrapper string, blocks array<struct<slot: string, article: string, text: string>>")
         .withColumn("host", F.coalesce(F.regexp_extract("url", "^[a-z]+://([^/?#]*)", 1), F.lit(""))))
     wrappers = host_wrappers(parsed.where("wrapper <> ''").select("host", "wrapper"))
     fixed = F.array_distinct(F.regexp_extract_all("wrapper", F.lit("([a-z0-9_./-]+==[0-9a-f]+)")))
-    templates = saved(wrappers.select("host", fixed.alias("fixed"), F.contains("wrapper", F.lit("#")).alias("varies")))
-    own = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("fixed", b.slot), F.lit(False)))
-    own = F.when((F.size(own) > 0) | F.col("varies"), own).otherwise(F.col("blocks"))
-    text = F.coalesce(F.array_join(F.transform(own, lambda b: b.text), "\n"), F.lit(""))
+    articles = F.array_distinct(F.regexp_extract_all("wrapper", F.lit(OPEN_ARTICLE)))
+    templates = saved(wrappers.select("host", fixed.alias("fixed"), articles.alias("articles"),
+                                      F.contains("wrapper", F.lit("#")).alias("varies")))
+    inside = F.filter("blocks", lambda b: F.array_contains("articles", b.article))
+    own = F.filter("blocks", lambda b: (b.article == "") & ~F.array_contains("fixed", b.slot))
+    named = F.filter("blocks", lambda b: b.article != "")
+    kept = (F.when(F.size(inside) > 0, inside).when(F.size(named) > 0, named).when(F.size(own) > 0, own)
+            .when(~F.col("varies"), F.col("blocks")))
+    text = F.coalesce(F.array_join(F.transform(kept, lambda b: b.text), "\n"), F.lit(""))
     return (parsed.join(templates, "host", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -206,6 +206,22 @@ def test_main_text_without_article_elements(spark):
     assert found == {i: f"story {i}\nmore {i}" for i in range(150)} | {200: "named", 201: "", 300: "same", 301: "same"}
 
 
+def test_a_wrapper_tells_which_article_element_holds_the_article(spark):
+    page = "<div>Shop</div><article class=about><p>We sell maps</article><article><h2>Summary</h2><p>story {0}<p><a>more {0}</a></article>"
+    rows = [(i, f"http://a.test/{i}", page.format(i)) for i in range(40)] + [(50, "http://a.test/", page.split("<article><h2>")[0])]
+    found = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Summary\nstory {i}\nmore {i}" for i in range(40)} | {50: "We sell maps"}
+
+
+def test_wrappers_are_merged_in_small_groups(spark):
+    streams = [("\n".join(wrappers.page_stream(wrappers.page_texts(wrappers.Page(
+        f"<p>Shop</p><article><p>{i}<p>Read on<p>{-i}</article>").blocks)))) for i in range(1, 100)]
+    merged = wrappers.host_wrappers(spark.createDataFrame([(f"h{i % 2}", s) for i, s in enumerate(streams)], "host string, wrapper string"), 5)
+    found = {r.host: r.wrapper.split("\n") for r in merged.collect()}
+    fixed = [wrappers.fixed_text("p", "Shop"), "article/p#+", wrappers.fixed_text("article/p", "Read on"), "article/p#+"]
+    assert merged.count() == 2 and found == {"h0": fixed, "h1": fixed}
+
+
 def test_wrappers_generalise():
     assert wrappers.fold(["a", "b", "b", "c", "d", "c", "d"]) == ["a", "b+", "(c d)+"]
     assert wrappers.align(["nav", "p+", "end"], ["nav", "h", "p", "end"]) == ["nav", "h?", "p+", "end"]
